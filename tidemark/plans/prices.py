@@ -217,6 +217,37 @@ def simple_returns(adjusted: DataFrame) -> DataFrame:
             .withColumn("ret", ratio("change", "prev_close")))
 
 
+def next_open_days(calendar: DataFrame) -> DataFrame:
+    """(exchange, day, next_date): the first open day strictly after each
+    calendar day of each exchange.  The calendar lists every day, open or
+    not, so the mapping is dense and later joins are equi-joins."""
+    days = calendar.select("exchange", "cal_date", "is_open").distinct()
+    after = (Window.partitionBy("exchange").orderBy("cal_date")
+             .rowsBetween(1, Window.unboundedFollowing))
+    return days.select(
+        "exchange", F.col("cal_date").alias("day"),
+        F.min(F.when(F.col("is_open"), F.col("cal_date"))).over(after).alias("next_date"))
+
+
+def direction(adjusted: DataFrame, keys: DataFrame, instruments: DataFrame,
+              calendar: DataFrame, date_col: str) -> DataFrame:
+    """Attach next_date (next open day of the instrument's exchange after
+    ``date_col``) and whether the adjusted close rises from ``date_col`` to
+    it; NULL when either bar is missing."""
+    nxt = next_open_days(calendar)
+    today = adjusted.select("instrument_id", F.col("trade_date").alias(date_col),
+                            F.col("adjusted_close").alias("_c0"))
+    later = adjusted.select("instrument_id", F.col("trade_date").alias("next_date"),
+                            F.col("adjusted_close").alias("_c1"))
+    return (keys.join(instruments.select("instrument_id", "exchange"), "instrument_id", "left")
+            .join(nxt.withColumnRenamed("day", date_col), ["exchange", date_col], "left")
+            .join(today, ["instrument_id", date_col], "left")
+            .join(later, ["instrument_id", "next_date"], "left")
+            .withColumn("up", F.when(F.col("_c0").isNotNull() & F.col("_c1").isNotNull(),
+                                     (F.col("_c1") > F.col("_c0")).cast("int")))
+            .drop("exchange", "_c0", "_c1"))
+
+
 def instrument_open_days(spans: DataFrame, instruments: DataFrame,
                          calendar: DataFrame) -> DataFrame:
     """Open days of each instrument's exchange within its ``[start, end]``.
