@@ -2,11 +2,12 @@
 
 A rank needs the count of rows below a value, which is a prefix sum in value
 order.  A window over the whole group would hold the group in one task, so
-the prefix sum is built in two levels: approximate quantiles of each group
-cut its distinct values into ranges, range totals give each range's offset
-(a tiny window), and a window inside each range adds the local running sum.
-Each task then holds one range of one group.  The result is exact; only the
-range boundaries are approximate.
+the prefix sum is built in two levels.  The distinct values are
+range-partitioned (Spark samples the range bounds), so each partition holds
+a contiguous slice of value order; partition totals give each slice's offset
+in a window of at most one row per slice, and a window inside each slice
+adds the local running sum.  Each task then holds one slice.  The result is
+exact; only the slice bounds are sampled.
 """
 
 from __future__ import annotations
@@ -18,21 +19,18 @@ from pyspark.sql import functions as F
 
 
 def value_counts_with_offsets(df: DataFrame, by: Sequence[str], value: str,
-                              ranges: int = 64) -> DataFrame:
+                              ranges: int | None = None) -> DataFrame:
     """(by..., value, cnt, below, n): each distinct non-NULL value with its
     count, the number of rows of its group with a smaller value, and the
-    group size."""
+    group size.  ``ranges`` defaults to the session's shuffle partitions,
+    which a cluster sizes to its data."""
     by = list(by)
+    if ranges is None:
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
     counts = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
-    probs = [i / ranges for i in range(1, ranges)]
-    cut_expr = F.percentile_approx(value, probs, 1000).alias("cuts")
-    if by:
-        keyed = counts.join(rows.groupBy(*by).agg(cut_expr), by)
-    else:
-        keyed = counts.withColumn("cuts", rows.agg(cut_expr).scalar())
-    keyed = keyed.withColumn(
-        "range", F.size(F.filter("cuts", lambda c: c < F.col(value)))).drop("cuts")
+    keyed = (counts.repartitionByRange(ranges, *by, value)
+             .withColumn("range", F.spark_partition_id()))
     totals = keyed.groupBy(*by, "range").agg(F.sum("cnt").alias("range_cnt"))
     before = (Window.partitionBy(*by).orderBy("range")
               .rowsBetween(Window.unboundedPreceding, -1))

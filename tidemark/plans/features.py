@@ -94,7 +94,7 @@ def drawdowns(adjusted: DataFrame) -> DataFrame:
     rows = adjusted.select(
         "instrument_id", "trade_date", "adjusted_close",
         F.max("adjusted_close").over(running).alias("peak"))
-    rows = rows.withColumn("dd", F.col("adjusted_close") / F.col("peak") - 1.0)
+    rows = rows.withColumn("dd", F.try_divide(F.col("adjusted_close"), F.col("peak")) - 1.0)
     worst = rows.groupBy("instrument_id").agg(
         F.min(F.struct("dd", "trade_date", "peak")).alias("w"))
     worst = worst.select("instrument_id", F.col("w.dd").alias("max_drawdown"),

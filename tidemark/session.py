@@ -66,3 +66,17 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def stage(df):
+    """Write ``df`` as a Parquet table in a new folder under the shared
+    checkpoint root and return the table read back.
+
+    Used where a plan reads one costly intermediate result several times: the
+    result is computed once, its lineage is cut, it survives the loss of
+    executors, and later joins see its real size.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
