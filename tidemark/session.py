@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,12 +60,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one run."""
+    """A new, unique path under the shared checkpoint root for one run; the
+    writer that uses it creates it."""
     root = checkpoint_root(spark)
-    path = f"{root}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def stage(df):
