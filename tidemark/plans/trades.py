@@ -203,10 +203,13 @@ def fx_daily_rates(fx: DataFrame, until: F.Column) -> DataFrame:
                     F.explode(F.sequence("rate_date", "last_day")).alias("day")))
 
 
-def with_usd_rate(df: DataFrame, fx: DataFrame, date_col: str) -> DataFrame:
+def with_usd_rate(df: DataFrame, fx: DataFrame, date_col: str,
+                  until: F.Column | None = None) -> DataFrame:
     """Attach rate_date and usd_per_unit for each row's currency and date.
-    US dollars convert at 1 with no rate_date."""
-    until = df.agg(F.max(date_col)).scalar()
+    US dollars convert at 1 with no rate_date.  The last fixing stays in
+    force up to ``until`` (default: the run date), which keeps the rate
+    table bounded by currencies x calendar days without a pass over ``df``."""
+    until = F.current_date() if until is None else until
     rates = fx_daily_rates(fx, until).withColumnRenamed("day", date_col)
     joined = df.join(rates, ["currency", date_col], "left")
     usd = F.col("currency") == "USD"
