@@ -27,7 +27,10 @@ def value_counts_with_offsets(df: DataFrame, by: Sequence[str], value: str,
     by = list(by)
     if ranges is None:
         ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+    present = F.col(value).isNotNull()
+    if df.schema[value].dataType.typeName() in ("double", "float"):
+        present = present & ~F.isnan(F.col(value))
+    rows = df.where(present)
     counts = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
     keyed = (counts.repartitionByRange(ranges, *by, value)
              .withColumn("range", F.spark_partition_id()))

@@ -21,13 +21,13 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.evaluation import roc_points
+from tidemark.operators.learning import fit_pipeline, prob_and_class
 from tidemark.plans.analytics import market_pairs, market_regression
 from tidemark.plans.features import FeatureData
 from tidemark.plans.prices import PRICE_CTES, PriceData, direction
@@ -127,17 +127,6 @@ def model_rows(scaled: DataFrame, indexes: DataFrame, assignment: DataFrame,
     return rows
 
 
-def prob_and_class(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
-    prob = vector_to_array("probability")[1]
-    return (scored.withColumn("prob_up", prob)
-            .withColumn("predicted_up", (F.col("prob_up") >= threshold).cast("int")))
-
-
-def fit_pipeline(estimator, train: DataFrame, features: list[str]) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
-    return Pipeline(stages=[assembler, estimator]).fit(train)
-
-
 def gbt_classifier(**params) -> GBTClassifier:
     merged = {**GBT_PARAMS, **params}
     return GBTClassifier(labelCol="label", featuresCol="features", **merged)
