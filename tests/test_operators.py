@@ -135,3 +135,18 @@ def test_split_is_stable_and_encoding_handles_unseen(spark):
     cats = spark.createDataFrame([("b", True), ("a", True), ("c", False)], "c string, tr boolean")
     idx = {r.c: r.c_index for r in LE.encode_categories(cats, ["c"], train=F.col("tr")).collect()}
     assert idx == {"a": 0.0, "b": 1.0, "c": 2.0}
+
+
+def test_keyed_indicators_and_file_round_trip(spark, tmp_path):
+    from tidemark.operators.indicators import recursive_indicators
+    from tidemark.sources.files import read_files, write_files
+    rows = [("s", i, 10.0 + i % 3, None, None) for i in range(30)]
+    df = spark.createDataFrame(rows, "sym string, t int, px double, h double, l double")
+    out = recursive_indicators(df, key="sym", order="t", close="px", high="h", low="l")
+    assert out.columns[:2] == ["sym", "t"] and out.count() == 30
+    assert out.where("rsi IS NOT NULL").count() == 30 - 14
+    for fmt in ("csv", "json", "parquet"):
+        path = str(tmp_path / fmt)
+        write_files(df, path, fmt, partition_by=["sym"])
+        back = read_files(spark, path, fmt, df.schema)
+        assert back.count() == 30

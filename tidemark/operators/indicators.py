@@ -91,20 +91,30 @@ def true_range(high: np.ndarray, low: np.ndarray, close: np.ndarray) -> np.ndarr
     return np.where(np.isnan(prev), hl, np.fmax(hl, other))
 
 
-RECURSIVE_SCHEMA = ("instrument_id long, trade_date date, ema double, rsi double, "
-                    "macd double, macd_signal double, macd_hist double, "
-                    "tr double, atr double, in_atr boolean")
+RECURSIVE_VALUES = ("ema double, rsi double, macd double, macd_signal double, "
+                    "macd_hist double, tr double, atr double, in_atr boolean")
 
 
 def recursive_indicators(bars: DataFrame, ema_n: int = 20, rsi_n: int = 14,
                          macd_fast: int = 12, macd_slow: int = 26, macd_signal: int = 9,
-                         atr_n: int = 14) -> DataFrame:
-    """EMA, RSI, MACD and ATR per instrument in one pass over each series.
-
-    Input columns: instrument_id, trade_date, close, high, low.  ATR uses
-    only the bars with both high and low; ``in_atr`` marks them.  The
-    function sorts its own input, since grouped data arrives unordered.
+                         atr_n: int = 14, key: str = "instrument_id",
+                         order: str = "trade_date", close: str = "close",
+                         high: str = "high", low: str = "low") -> DataFrame:
+    """EMA, RSI, MACD and ATR per series in one pass over each series.
+
+    A series is the rows of one ``key`` ordered by ``order`` (a long key and
+    a date by default).  ATR uses only the rows with both high and low;
+    ``in_atr`` marks them.  The function sorts its own input, since grouped
+    data arrives unordered.  Output columns keep the input key and order
+    names.
     """
+    if (key, order, close, high, low) != ("instrument_id", "trade_date", "close", "high", "low"):
+        renamed = bars.select(F.col(key).alias("instrument_id"),
+                              F.col(order).alias("trade_date"), F.col(close).alias("close"),
+                              F.col(high).alias("high"), F.col(low).alias("low"))
+        out = recursive_indicators(renamed, ema_n, rsi_n, macd_fast, macd_slow, macd_signal,
+                                   atr_n)
+        return out.withColumnsRenamed({"instrument_id": key, "trade_date": order})
 
     def per_instrument(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("trade_date", kind="mergesort").reset_index(drop=True)
@@ -128,7 +138,10 @@ def recursive_indicators(bars: DataFrame, ema_n: int = 20, rsi_n: int = 14,
         })
 
     cols = bars.select("instrument_id", "trade_date", "close", "high", "low")
-    out = cols.groupBy("instrument_id").applyInPandas(per_instrument, RECURSIVE_SCHEMA)
+    schema = (f"instrument_id {cols.schema['instrument_id'].dataType.simpleString()}, "
+              f"trade_date {cols.schema['trade_date'].dataType.simpleString()}, "
+              + RECURSIVE_VALUES)
+    out = cols.groupBy("instrument_id").applyInPandas(per_instrument, schema)
     # pandas NaN means "undefined" here; Spark keeps NaN as a value, so map it to NULL.
     return out.select(
         "instrument_id", "trade_date",
