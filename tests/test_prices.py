@@ -24,6 +24,7 @@ CASES = [
     (P.log_price_features, P.PRICE_TRANSFORMS_SQL, ["instrument_id", "trade_date"]),
     (P.melt_bars, P.MELTED_BARS_SQL, ["instrument_id", "trade_date", "field"]),
     (P.pivot_hot_closes, P.HOT_CLOSES_SQL, ["trade_date"]),
+    (P.vendor_rejection_rates, P.VENDOR_REJECTIONS_SQL, ["vendor", "month", "reason"]),
 ]
 
 

@@ -49,7 +49,7 @@ def current_deliveries(raw: DataFrame) -> DataFrame:
     """The latest delivery per normalised symbol and trade date."""
     normalised = raw.select(
         clean_code("symbol").alias("clean_symbol"), "trade_date", "open",
-        "high", "low", "close", "adj_close", "volume", "loaded_at")
+        "high", "low", "close", "adj_close", "volume", "loaded_at", "vendor")
     return latest_per_key(normalised, ["clean_symbol", "trade_date"],
                           ["loaded_at"])
 
@@ -493,6 +493,25 @@ def melt_bars(spark: SparkSession, root: str) -> DataFrame:
     return melted_bars(PriceData(spark, root).bars())
 
 
+def vendor_rejections(classified: DataFrame) -> DataFrame:
+    """Per vendor and delivery month: current deliveries, how many each rule
+    rejected, and the rejected share."""
+    month = F.trunc("trade_date", "month").alias("month")
+    per_rule = (classified.where(F.col("reason").isNotNull())
+                .groupBy("vendor", month, "reason").agg(F.count(F.lit(1)).alias("rejected")))
+    totals = classified.groupBy("vendor", month).agg(F.count(F.lit(1)).alias("deliveries"))
+    return (per_rule.join(totals, ["vendor", "month"])
+            .select("vendor", "month", "reason", "rejected", "deliveries",
+                    (F.col("rejected") / F.col("deliveries")).alias("rejected_share")))
+
+
+def vendor_rejection_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often each vendor's current deliveries break each rule, per month."""
+    t = MarketTables(spark, root)
+    return vendor_rejections(classify_deliveries(t.daily_prices, t.instruments,
+                                                 t.exchange_calendar))
+
+
 # The four most traded symbols, shown side by side on the price chart.
 HOT_SYMBOLS = ["QXA", "ZEPH", "MLVN", "KIRU"]
 
@@ -511,7 +530,7 @@ PRICE_CTES = f"""
 opendays AS (SELECT DISTINCT exchange, cal_date FROM exchange_calendar WHERE is_open),
 cur AS (
   SELECT upper(trim(symbol, {_WS})) AS clean_symbol, trade_date, open, high, low,
-         close, adj_close, volume, loaded_at
+         close, adj_close, volume, loaded_at, vendor
   FROM daily_prices
   QUALIFY row_number() OVER (PARTITION BY upper(trim(symbol, {_WS})), trade_date
                              ORDER BY loaded_at DESC) = 1),
@@ -707,3 +726,12 @@ SELECT trade_date,
 FROM bars WHERE symbol IN ('QXA', 'ZEPH', 'MLVN', 'KIRU')
 GROUP BY trade_date
 """
+
+VENDOR_REJECTIONS_SQL = f"""WITH {PRICE_CTES},
+m AS (SELECT *, CAST(date_trunc('month', trade_date) AS DATE) AS month FROM classified),
+t AS (SELECT vendor, month, count(*) AS deliveries FROM m GROUP BY 1, 2)
+SELECT m.vendor, m.month, m.reason, count(*) AS rejected, t.deliveries,
+       count(*) / t.deliveries AS rejected_share
+FROM m JOIN t USING (vendor, month) WHERE m.reason IS NOT NULL
+GROUP BY m.vendor, m.month, m.reason, t.deliveries
+"""
