@@ -46,8 +46,8 @@ def test_golden_scores_and_auc(spark):
     assert r.accuracy == pytest.approx(0.7) and r.precision == pytest.approx(0.75)
     assert r.recall == pytest.approx(0.6) and r.f1 == pytest.approx(2 / 3)
     df = df.withColumn("g", df.id * 0)
-    for buckets in (1, 4, 1024):
-        roc = roc_points(df, ["g"], "actual", "score", buckets=buckets).collect()
+    for ranges in (1, 4, 64):
+        roc = roc_points(df, ["g"], "actual", "score", ranges=ranges).collect()
         assert len(roc) == 8
         assert roc[0].auc == pytest.approx(0.82)
 
