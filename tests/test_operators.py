@@ -150,3 +150,120 @@ def test_keyed_indicators_and_file_round_trip(spark, tmp_path):
         write_files(df, path, fmt, partition_by=["sym"])
         back = read_files(spark, path, fmt, df.schema)
         assert back.count() == 30
+
+
+def test_selection_casting_and_set_operations(spark, people):
+    sel = FR.select_where(people, {"key": F.col("id"), "twice": F.col("v") * 2},
+                          F.col("g") == "a")
+    assert sorted((r.key, r.twice) for r in sel.collect()) == [(1, 20.0), (2, None), (3, 60.0)]
+    raw = spark.createDataFrame([("1",), ("x",), (None,)], "s string")
+    assert [r.s for r in FR.cast_columns(raw, {"s": "int"}).collect()] == [1, None, None]
+    assert FR.drop_missing(people, ["v", "c"]).count() == 3
+    a = spark.createDataFrame([(1,), (1,), (2,)], "x int")
+    b = spark.createDataFrame([(2,), (3,)], "x int")
+    counts = {op: FR.combine_tables(a, b, op).count()
+              for op in ("union_all", "union", "intersect", "except")}
+    assert counts == {"union_all": 5, "union": 3, "intersect": 1, "except": 1}
+
+
+def test_joins_aggregates_and_selection(spark, people):
+    dims = spark.createDataFrame([("a", "alpha"), (None, "none")], "g string, label string")
+    assert FR.join_tables(people, dims, ["g"]).count() == 3   # NULL keys never match
+    assert FR.join_tables(people, dims, ["g"], "left_anti").count() == 4
+    agg = {r.g: r for r in FR.group_aggregate(
+        people, ["g"], {"n": ("count", "v"), "s": ("sum", "v"), "k": ("count_distinct", "c")})
+        .collect()}
+    assert (agg["a"].n, agg["a"].s, agg["a"].k) == (2, 40.0, 2)
+    assert FR.filter_by_selection(people, {"g": ["b"], "c": []}).count() == 2
+    assert FR.filter_by_selection(people, {}).count() == 7
+    top = FR.top_k(people.where("v IS NOT NULL"), [F.col("v").desc(), F.col("id")], 1, ["g"])
+    assert sorted((r.g or "", r.id) for r in top.collect()) == [("", 6), ("a", 3), ("b", 4)]
+    br = {(r.dimension, r.category): r.value for r in
+          FR.breakdown_by_dimension(people, ["g", "c"], "v").collect()}
+    assert br[("g", "a")] == 40.0 and br[("g", "unknown")] == 7.0 and br[("c", "unknown")] == 5.0
+    assert sum(v for (d, _), v in br.items() if d == "g") == \
+        sum(v for (d, _), v in br.items() if d == "c")
+
+
+def test_string_calendar_and_numeric_columns(spark):
+    df = spark.createDataFrame(
+        [("  Hello  World ", dt.datetime(2024, 3, 4, 13, 5, tzinfo=dt.timezone.utc), -2.0)],
+        "s string, ts timestamp, x double")
+    r = FR.clean_strings(df, ["s"], [(r"\s+", " ")]).first()
+    assert r.s == "hello world"
+    cal = FR.calendar_columns(df, "ts").first()
+    assert (cal.year, cal.quarter, cal.month, cal.day, cal.weekday) == (2024, 1, 3, 4, 0)
+    num = FR.numeric_columns(df, "x", ["log1p", "sqrt", "abs", "power", "clip"],
+                             clip_to=(-1.0, 1.0)).first()
+    assert num.x_log1p is None and num.x_sqrt is None and num.x_abs == 2.0
+    assert num.x_power == 4.0 and num.x_clip == -1.0
+
+
+def test_generic_evaluation_and_bars(spark):
+    from tidemark.operators import evaluation as EV
+    df = spark.createDataFrame([(1, 1, "m"), (1, 0, "m"), (0, 0, "m"), (None, 1, "m")],
+                               "actual int, predicted int, g string")
+    cells = {(r.actual, r.predicted): r.n for r in EV.confusion_matrix(df, by=["g"]).collect()}
+    assert cells == {(0, 0): 1, (0, 1): 0, (1, 0): 1, (1, 1): 1}
+    out = EV.prediction_outcomes(df, by=["g"]).first()
+    assert (out.successes, out.mistakes, out.error_rate) == (2, 1, pytest.approx(1 / 3))
+    t0 = dt.datetime(2024, 1, 1, 9, 30, tzinfo=dt.timezone.utc)
+    ticks = spark.createDataFrame(
+        [("s", t0, 1, 10.0, 5), ("s", t0, 2, 11.0, 5),
+         ("s", t0 + dt.timedelta(seconds=30), 3, 9.0, 10)],
+        "k string, ts timestamp, seq int, px double, qty int")
+    bar = TS.ohlcv_bars(ticks, "ts", "px", 60, ["k"], "seq", "qty").first()
+    assert (bar.open, bar.high, bar.low, bar.close, bar.volume, bar.rows) == \
+        (10.0, 11.0, 9.0, 9.0, 20, 3)
+    assert bar.vwap == pytest.approx((50 + 55 + 90) / 20)
+
+
+def test_generic_series_statistics(spark):
+    rng = np.random.default_rng(11)
+    x = [0.0]
+    for _ in range(300):
+        x.append(0.1 + 0.6 * x[-1] + rng.normal(scale=0.01))
+    df = spark.createDataFrame([("s", i, float(v)) for i, v in enumerate(x)],
+                               "k string, t int, v double")
+    fc = TS.ar1_forecast(df, "v", ["k"], "t", 3).orderBy("step").collect()
+    assert fc[0].phi == pytest.approx(0.6, abs=0.05)
+    assert fc[1].forecast == pytest.approx(fc[0].c + fc[0].phi * fc[0].forecast)
+    acf = {r.lag: r.acf for r in TS.autocorrelation(df, "v", ["k"], "t", 2).collect()}
+    s = pd.Series(x)
+    d = s - s.mean()
+    assert acf[1] == pytest.approx((d[1:].to_numpy() * d[:-1].to_numpy()).sum() / (d * d).sum())
+    grp = spark.createDataFrame([("e", 1.0, True), ("e", 2.0, True), ("e", 4.0, False),
+                                 ("e", 6.0, False), ("e", 3.0, True)],
+                                "e string, v double, a boolean")
+    w = ST.welch_test(grp, "e", "v", F.col("a"), ~F.col("a")).first()
+    va, vb = np.var([1, 2, 3], ddof=1), np.var([4, 6], ddof=1)
+    t = (2 - 5) / math.sqrt(va / 3 + vb / 2)
+    assert w.t == pytest.approx(t) and 0 < w.p_value < 1
+
+
+def test_generic_learning(spark):
+    rng = np.random.default_rng(2)
+    x1, x2 = rng.normal(size=400), rng.normal(size=400)
+    pdf = pd.DataFrame({"id": range(400), "x1": x1, "x2": x2,
+                        "label": ((x1 + 0.5 * x2) > 0).astype(int)})
+    df = LE.train_test_split(spark.createDataFrame(pdf), "id", 0.25, seed=3)
+    train, test = df.where("split = 'train'"), df.where("split = 'test'")
+    for model in (LE.logistic_classifier(train, ["x1", "x2"]),
+                  LE.tree_classifier(train, ["x1", "x2"], trees=20, seed=1),
+                  LE.boosted_trees(train, ["x1", "x2"], maxIter=10, seed=1)):
+        scored = LE.prob_and_class(model.transform(test))
+        auc = LE.roc_curve(scored, "label", "prob_up").first().auc
+        assert auc > 0.85
+    scaled = LE.scale_features(df, ["x1"], "minmax", train=F.col("split") == "train")
+    mm = scaled.where("split = 'train'").agg(F.min("scaled_x1"), F.max("scaled_x1")).first()
+    assert (mm[0], mm[1]) == (0.0, 1.0)
+    cv = LE.cross_validate(train, lambda **p: _logistic(**p), [{}, {"regParam": 1.0}],
+                           "id", ["x1", "x2"], folds=2)
+    assert cv.count() == 2 and all(0.5 < r.mean_auc <= 1 for r in cv.collect())
+    assigned, centres = LE.kmeans_clusters(df, ["x1", "x2"], 3, seed=1)
+    assert centres.count() == 3 and assigned.select("cluster").distinct().count() == 3
+
+
+def _logistic(**params):
+    from pyspark.ml.classification import LogisticRegression
+    return LogisticRegression(labelCol="label", featuresCol="features", **params)
