@@ -66,3 +66,26 @@ def test_trade_size_quantiles_rank_error(spark, scale):
             le = sum(1 for x in values if x <= v)
             lt = sum(1 for x in values if x < v)
             assert le >= p * n - 0.01 * n and lt <= p * n + 0.01 * n
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from pyspark.sql import functions as F
+    root = data_root("sf0.01")
+
+    def rows(job):
+        df = job(spark, root)
+        cols = [F.unix_micros(c.name).alias(c.name) if c.dataType.simpleString() == "timestamp"
+                else F.col(c.name) for c in df.schema.fields]
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    jobs = [TR.intraday_bars, TR.usd_turnover, TR.late_trade_report, TR.select_session_trades,
+            TR.hourly_trade_counts]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [rows(j) for j in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = [rows(j) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert utc == other

@@ -82,8 +82,11 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
-    """Read one market table, keeping only ``columns`` when given."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read one table, keeping only ``columns`` when given.  Market tables
+    are read with their declared schema rather than whatever the files
+    say, so a drifting delivery fails loudly instead of changing types."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    df = reader.parquet(table_path(root, name))
     if columns:
         df = df.select(*columns)
     return df
