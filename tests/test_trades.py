@@ -27,6 +27,7 @@ CASES = [
     (TR.top_traded_instruments, TR.TOP_TURNOVER_SQL, ["exec_date", "position"]),
     (TR.price_spike_outliers, TR.SPIKE_OUTLIERS_SQL, ["trade_id"]),
     (TR.heavy_hitter_symbols, TR.MOST_TRADED_SQL, ["symbol"]),
+    (TR.fx_rate_staleness, TR.FX_STALENESS_SQL, ["currency", "day"]),
 ]
 
 

@@ -220,6 +220,21 @@ def with_usd_rate(df: DataFrame, fx: DataFrame, date_col: str,
                         .otherwise(F.col("usd_per_unit"))))
 
 
+def fx_staleness(fx: DataFrame) -> DataFrame:
+    """For each currency and weekday between its first and last usable
+    fixing: the fixing in force, its age in days, and whether the day had
+    a fixing of its own."""
+    rates = fx_daily_rates(fx, F.lit(None).cast("date"))
+    own = (fx.where(F.col("usd_per_unit").isNotNull())
+           .select("currency", F.col("rate_date").alias("day"),
+                   F.lit(True).alias("has_fixing")).distinct())
+    return (rates.where(F.weekday("day") < 5)
+            .join(own, ["currency", "day"], "left")
+            .select("currency", "day", "rate_date", "usd_per_unit",
+                    F.datediff("day", "rate_date").alias("stale_days"),
+                    F.coalesce("has_fixing", F.lit(False)).alias("has_fixing")))
+
+
 def daily_turnover(trades: DataFrame, instruments: DataFrame, fx: DataFrame) -> DataFrame:
     """Traded notional per instrument and UTC day, local and in dollars."""
     local = (valid_trades(trades)
@@ -540,6 +555,11 @@ def approx_distinct_instruments_by_venue(spark: SparkSession, root: str) -> Data
     return distinct_instruments_estimate(MarketTables(spark, root).trades)
 
 
+def fx_rate_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Age of the FX fixing each weekday's dollar conversion uses."""
+    return fx_staleness(MarketTables(spark, root).fx_rates)
+
+
 def heavy_hitter_symbols(spark: SparkSession, root: str) -> DataFrame:
     return most_traded_symbols(MarketTables(spark, root).trades)
 
@@ -782,3 +802,17 @@ MOST_TRADED_SQL = """
 SELECT symbol, count(*) AS trades FROM (SELECT DISTINCT ON (trade_id) * FROM trades)
 GROUP BY 1 ORDER BY trades DESC, symbol LIMIT 20
 """
+
+FX_STALENESS_SQL = """
+WITH fx AS (SELECT DISTINCT currency, rate_date, usd_per_unit FROM fx_rates
+            WHERE usd_per_unit IS NOT NULL),
+span AS (SELECT currency, min(rate_date) AS a, max(rate_date) AS b FROM fx GROUP BY 1),
+days AS (SELECT currency, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM span)
+SELECT d.currency, d.day, f.rate_date, f.usd_per_unit,
+       CAST(d.day - f.rate_date AS INTEGER) AS stale_days,
+       EXISTS (SELECT 1 FROM fx g WHERE g.currency = d.currency AND g.rate_date = d.day)
+         AS has_fixing
+FROM days d ASOF JOIN fx f ON f.currency = d.currency AND f.rate_date <= d.day
+WHERE isodow(d.day) <= 5
+"""
