@@ -8,6 +8,11 @@ a contiguous slice of value order; partition totals give each slice's offset
 in a window of at most one row per slice, and a window inside each slice
 adds the local running sum.  Each task then holds one slice.  The result is
 exact; only the slice bounds are sampled.
+
+Both branches (slice totals and in-slice sums) read one range exchange,
+which Spark reuses within the query (``spark.sql.exchange.reuse``, on by
+default), so they see the same sampled bounds; a lost executor recomputes
+its map output with the partitioner's fixed bounds.
 """
 
 from __future__ import annotations
