@@ -91,3 +91,15 @@ def test_t_p_value_known_quantile(spark):
     from tidemark.functions.distributions import student_t_two_sided_p
     r = spark.range(1).select(student_t_two_sided_p(F.lit(2.228), F.lit(10.0)).alias("p")).first()
     assert r.p == pytest.approx(0.05, abs=1e-4)
+
+
+def test_ranks_without_exchange_reuse(spark):
+    rng = np.random.default_rng(9)
+    vals = np.round(rng.normal(size=2000), 1)
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = average_ranks(df, [], "v").toPandas()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert np.allclose(got["rank"].to_numpy(), got.v.rank(method="average").to_numpy())

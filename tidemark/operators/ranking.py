@@ -12,16 +12,24 @@ exact; only the slice bounds are sampled.
 Both branches (slice totals and in-slice sums) read one range exchange,
 which Spark reuses within the query (``spark.sql.exchange.reuse``, on by
 default), so they see the same sampled bounds; a lost executor recomputes
-its map output with the partitioner's fixed bounds.
+its map output with the partitioner's fixed bounds.  Where reuse is turned
+off, the range-partitioned values are staged once instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import stage
+
+
+def exchange_reuse(spark: SparkSession) -> bool:
+    """Whether Spark shares one exchange between identical plan branches."""
+    return spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "false"
+
 
 def value_counts_with_offsets(df: DataFrame, by: Sequence[str], value: str,
                               ranges: int | None = None) -> DataFrame:
@@ -39,6 +47,8 @@ def value_counts_with_offsets(df: DataFrame, by: Sequence[str], value: str,
     counts = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
     keyed = (counts.repartitionByRange(ranges, *by, value)
              .withColumn("range", F.spark_partition_id()))
+    if not exchange_reuse(df.sparkSession):
+        keyed = stage(keyed)
     totals = keyed.groupBy(*by, "range").agg(F.sum("cnt").alias("range_cnt"))
     before = (Window.partitionBy(*by).orderBy("range")
               .rowsBetween(Window.unboundedPreceding, -1))
