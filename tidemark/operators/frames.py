@@ -54,7 +54,20 @@ def fill_missing(df: DataFrame, cols: Sequence[str], strategy: str = "constant",
     if strategy == "mean":
         stats = df.groupBy(*by).agg(*[F.avg(c).alias(f"_fill_{c}") for c in cols])
     elif strategy == "median":
-        stats = df.groupBy(*by).agg(*[F.percentile(c, 0.5).alias(f"_fill_{c}") for c in cols])
+        # Exact medians from range-partitioned prefix counts: no group's
+        # values are gathered in one task.
+        from tidemark.operators.ranking import exact_quantiles
+        stats = None
+        for c in cols:
+            q = exact_quantiles(df.select(*by, F.col(c).cast("double").alias("_v")), by,
+                                "_v", [0.5]).select(*by, F.col("q0").alias(f"_fill_{c}"))
+            if stats is None:
+                stats = q
+            elif by:
+                stats = stats.join(q, [stats[k].eqNullSafe(q[k]) for k in by]) \
+                    .select(stats["*"], q[f"_fill_{c}"])
+            else:
+                stats = stats.withColumn(f"_fill_{c}", q.select(f"_fill_{c}").scalar())
     elif strategy == "mode":
         stats = None
         for c in cols:

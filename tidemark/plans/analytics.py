@@ -182,7 +182,7 @@ def market_breadth(spark: SparkSession, root: str) -> DataFrame:
     return breadth(p.valid_returns(), p.instruments)
 
 
-# ------------------------------------------------------- reference SQL
+# --------------------------------------------------- DuckDB statements
 
 RETURN_CTES = f"""{PRICE_CTES},
 vr AS (SELECT r.instrument_id, r.trade_date, r.ret, i.exchange,

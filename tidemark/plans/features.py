@@ -285,7 +285,7 @@ def dashboard_price_chart(spark: SparkSession, root: str, symbols=CHART_SYMBOLS,
                       F.lit(date_to).cast("date") if date_to else None)
 
 
-# ------------------------------------------------------- reference SQL
+# --------------------------------------------------- DuckDB statements
 
 SMA_SQL = f"""WITH {PRICE_CTES}
 SELECT instrument_id, trade_date, close,

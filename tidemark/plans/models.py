@@ -446,7 +446,7 @@ def feature_principal_components(spark: SparkSession, root: str) -> DataFrame:
     return principal_components(ModelData(spark, root).scaled(), Z_FEATURES)
 
 
-# ------------------------------------------------------- reference SQL
+# --------------------------------------------------- DuckDB statements
 
 LABEL_CTES = f"""{PRICE_CTES},
 labels AS (

@@ -163,7 +163,7 @@ def prediction_independence_test(spark: SparkSession, root: str) -> DataFrame:
     return independence_test(PredictionData(spark, root).outcomes())
 
 
-# ------------------------------------------------------- reference SQL
+# --------------------------------------------------- DuckDB statements
 
 PREDICTION_CTES = f"""{PRICE_CTES},
 curpred AS (

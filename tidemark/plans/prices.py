@@ -520,7 +520,7 @@ def pivot_hot_closes(spark: SparkSession, root: str) -> DataFrame:
     return pivot_closes(PriceData(spark, root).bars(), HOT_SYMBOLS)
 
 
-# ------------------------------------------------------- reference SQL
+# --------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables (one view per table) that state the
 # same results independently; the test suite compares each job with them.
 

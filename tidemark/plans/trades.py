@@ -564,7 +564,7 @@ def heavy_hitter_symbols(spark: SparkSession, root: str) -> DataFrame:
     return most_traded_symbols(MarketTables(spark, root).trades)
 
 
-# ------------------------------------------------------- reference SQL
+# --------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables stating the same results; the test
 # suite compares each job with them.
 
