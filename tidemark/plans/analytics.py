@@ -24,6 +24,7 @@ from tidemark.operators.statistics import (
 )
 from tidemark.plans.features import FeatureData, volume_average
 from tidemark.plans.prices import PRICE_CTES, PriceData
+from tidemark.session import stage
 
 # The broad market fund that returns are compared with.
 MARKET_SYMBOL = "QXA"
@@ -126,12 +127,14 @@ def return_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_box_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Box statistics per sector; the returns are staged once because the
+    quantile and whisker steps read them in several branches."""
     p = PriceData(spark, root)
     rows = p.valid_returns().join(
         p.instruments.select("instrument_id",
                              F.coalesce("sector", F.lit("unknown")).alias("sector")),
-        "instrument_id")
-    return box_statistics(rows, "sector", "ret")
+        "instrument_id").select("sector", "ret")
+    return box_statistics(stage(rows), "sector", "ret")
 
 
 def volume_return_density(spark: SparkSession, root: str) -> DataFrame:

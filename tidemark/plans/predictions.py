@@ -21,6 +21,7 @@ from tidemark.operators.evaluation import (
     score_columns,
 )
 from tidemark.plans.prices import PRICE_CTES, PriceData, direction
+from tidemark.session import stage
 
 MODEL_KEYS = ["model_name", "model_version"]
 PREDICTION_KEYS = ["model_name", "model_version", "instrument_id", "as_of_date"]
@@ -80,7 +81,11 @@ def sector_scores(outcomes: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def roc_by_model(outcomes: DataFrame) -> DataFrame:
-    rows = outcomes.where(F.col("prob_up").isNotNull() & F.col("actual_up").isNotNull())
+    """ROC points per model version.  The scored rows are staged once: the
+    ROC operator reads them in several branches, and the outcome pipeline
+    behind them (current forecasts, calendar, adjusted closes) is costly."""
+    rows = stage(outcomes.where(F.col("prob_up").isNotNull() & F.col("actual_up").isNotNull())
+                 .select(*MODEL_KEYS, "actual_up", "prob_up"))
     return roc_points(rows, MODEL_KEYS, "actual_up", "prob_up")
 
 
