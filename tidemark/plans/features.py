@@ -20,7 +20,8 @@ from tidemark.operators.indicators import (
     recursive_indicators,
     sma,
 )
-from tidemark.plans.prices import PRICE_CTES, PriceData
+from tidemark.plans.prices import PRICE_CTES, PriceData, adjusted_closes, simple_returns
+from tidemark.session import stage
 
 FEATURE_COLUMNS = ["instrument_id", "symbol", "exchange", "sector", "trade_date", "close",
                    "ret_1d", "sma_20", "ema_20", "rsi_14", "macd", "macd_signal",
@@ -201,11 +202,15 @@ class FeatureData:
         self._features = None
 
     def features(self, bars: DataFrame | None = None) -> DataFrame:
+        """The feature table, for all clean bars or for the given ones.  The
+        bars are staged once: windows, the recursive indicators and the
+        returns each read them."""
         if bars is not None:
             return daily_features(bars, self.prices.returns(), self.prices.instruments)
         if self._features is None:
-            self._features = daily_features(self.prices.bars(), self.prices.returns(),
-                                            self.prices.instruments)
+            staged = stage(self.prices.bars())
+            returns = simple_returns(adjusted_closes(staged, self.prices.actions()))
+            self._features = daily_features(staged, returns, self.prices.instruments)
         return self._features
 
 
