@@ -82,7 +82,10 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     the rows where both values are present; long form.
 
     Rows are stacked once per unordered pair and staged; both sides of every
-    pair are ranked in one pass, and the rank table is joined back by value.
+    off-diagonal pair are ranked in one pass and the rank table is joined
+    back by value.  On the diagonal the ranks of a column against themselves
+    correlate exactly 1 when the column varies (NULL otherwise), so no ranks
+    are needed there.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
     long = df.select(F.inline(F.array(*[
@@ -91,22 +94,26 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
         for a, b in pairs])))
     long = stage(long.where(F.col("xv").isNotNull() & F.col("yv").isNotNull()
                             & ~F.isnan("xv") & ~F.isnan("yv")))
-    sides = (long.select("x", "y", F.lit("x").alias("side"), F.col("xv").alias("v"))
-             .unionByName(long.select("x", "y", F.lit("y").alias("side"),
-                                      F.col("yv").alias("v"))))
+    diagonal = (long.where(F.col("x") == F.col("y")).groupBy("x", "y").agg(
+        F.count(F.lit(1)).alias("n"), pearson("xv", "yv").alias("pearson"),
+        F.when(F.stddev_samp("xv") > 0, F.lit(1.0)).alias("spearman")))
+    off = long.where(F.col("x") != F.col("y"))
+    sides = (off.select("x", "y", F.lit("x").alias("side"), F.col("xv").alias("v"))
+             .unionByName(off.select("x", "y", F.lit("y").alias("side"),
+                                     F.col("yv").alias("v"))))
     ranks = stage(value_counts_with_offsets(sides, ["x", "y", "side"], "v").select(
         "x", "y", "side", "v", (F.col("below") + (F.col("cnt") + 1) / 2.0).alias("r")))
     xr = ranks.where(F.col("side") == "x").select("x", "y", F.col("v").alias("xv"),
                                                   F.col("r").alias("xr"))
     yr = ranks.where(F.col("side") == "y").select("x", "y", F.col("v").alias("yv"),
                                                   F.col("r").alias("yr"))
-    ranked = long.join(xr, ["x", "y", "xv"]).join(yr, ["x", "y", "yv"])
+    ranked = off.join(xr, ["x", "y", "xv"]).join(yr, ["x", "y", "yv"])
     upper = ranked.groupBy("x", "y").agg(
         F.count(F.lit(1)).alias("n"), pearson("xv", "yv").alias("pearson"),
         pearson("xr", "yr").alias("spearman"))
-    lower = upper.where(F.col("x") != F.col("y")).select(
-        F.col("y").alias("x"), F.col("x").alias("y"), "n", "pearson", "spearman")
-    return upper.unionByName(lower)
+    lower = upper.select(F.col("y").alias("x"), F.col("x").alias("y"), "n", "pearson",
+                         "spearman")
+    return upper.unionByName(lower).unionByName(diagonal)
 
 
 def welch_test(df: DataFrame, by: str, value: str, in_a, in_b) -> DataFrame:
