@@ -272,9 +272,12 @@ def stable_kmeans(points: DataFrame, cols: list[str], k: int = 5, seed: int = SE
                           F.lit(int(c["cluster"])).alias("k")) for c in centres]
         moved = stage(assigned.withColumn("new", F.least(*dists)["k"]))
         changed = moved.where(F.col("new") != F.col("cluster")).limit(1).count()
-        assigned = moved.select("instrument_id", *cols, F.col("new").alias("cluster"))
         if changed == 0:
             break
+        # A round that would leave a cluster without members is not applied.
+        if moved.select("new").distinct().count() < len(centres):
+            break
+        assigned = moved.select("instrument_id", *cols, F.col("new").alias("cluster"))
     centres = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols])
     wcss = (assigned.join(centres.select("cluster", *[F.col(c).alias(f"c_{c}") for c in cols]),
                           "cluster")
