@@ -28,6 +28,7 @@ CASES = [
     (TR.price_spike_outliers, TR.SPIKE_OUTLIERS_SQL, ["trade_id"]),
     (TR.heavy_hitter_symbols, TR.MOST_TRADED_SQL, ["symbol"]),
     (TR.fx_rate_staleness, TR.FX_STALENESS_SQL, ["currency", "day"]),
+    (TR.correction_rates, TR.CORRECTION_RATES_SQL, ["instrument_id", "exec_date"]),
 ]
 
 

@@ -65,6 +65,20 @@ def apply_corrections(trades: DataFrame, corrections: DataFrame) -> DataFrame:
                     F.coalesce(amend, F.lit(False)).alias("amended")))
 
 
+def correction_counts(trades: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per instrument and UTC exec date: distinct trades, how many end
+    cancelled or amended by their deciding correction, and those rates."""
+    decide = deciding_corrections(corrections).select("trade_id", "action")
+    rows = (distinct_trades(trades).select("trade_id", "instrument_id", "exec_ts")
+            .join(decide, "trade_id", "left"))
+    return (rows.groupBy("instrument_id", utc_date("exec_ts").alias("exec_date"))
+            .agg(F.count(F.lit(1)).alias("trades"),
+                 F.count_if(F.col("action") == "cancel").alias("cancelled"),
+                 F.count_if(F.col("action") == "amend").alias("amended"))
+            .withColumn("cancel_rate", F.col("cancelled") / F.col("trades"))
+            .withColumn("amend_rate", F.col("amended") / F.col("trades")))
+
+
 def valid_trades(trades: DataFrame) -> DataFrame:
     """Trades with a positive price and a positive, known quantity."""
     return trades.where((F.col("price") > 0) & F.col("quantity").isNotNull()
@@ -555,6 +569,12 @@ def approx_distinct_instruments_by_venue(spark: SparkSession, root: str) -> Data
     return distinct_instruments_estimate(MarketTables(spark, root).trades)
 
 
+def correction_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often trades end cancelled or amended, per instrument and day."""
+    t = MarketTables(spark, root)
+    return correction_counts(t.trades, t.trade_corrections)
+
+
 def fx_rate_staleness(spark: SparkSession, root: str) -> DataFrame:
     """Age of the FX fixing each weekday's dollar conversion uses."""
     return fx_staleness(MarketTables(spark, root).fx_rates)
@@ -816,3 +836,14 @@ SELECT d.currency, d.day, f.rate_date, f.usd_per_unit,
 FROM days d ASOF JOIN fx f ON f.currency = d.currency AND f.rate_date <= d.day
 WHERE isodow(d.day) <= 5
 """
+
+CORRECTION_RATES_SQL = f"""WITH {TRADE_CTES},
+r AS (SELECT t.instrument_id, CAST(t.exec_ts AT TIME ZONE 'UTC' AS DATE) AS exec_date, d.action
+      FROM dtrades t LEFT JOIN decide d USING (trade_id))
+SELECT instrument_id, exec_date, count(*) AS trades,
+       count(*) FILTER (WHERE action = 'cancel') AS cancelled,
+       count(*) FILTER (WHERE action = 'amend') AS amended,
+       count(*) FILTER (WHERE action = 'cancel') / count(*) AS cancel_rate,
+       count(*) FILTER (WHERE action = 'amend') / count(*) AS amend_rate
+FROM r GROUP BY 1, 2
+"""
