@@ -74,3 +74,12 @@ def test_chi_square_known_value(spark):
     df = spark.createDataFrame([(0, 0, 30, 40)], "tn long, fp long, fn long, tp long")
     r = chi_square_2x2(df, []).first()
     assert r.chi2 is None and r.p_value is None
+
+
+def test_published_panel_is_replaced_on_rerun(spark, tmp_path):
+    root = data_root("sf0.01")
+    panel = PR.evaluate_predictions(spark, root)
+    path = str(tmp_path / "panel")
+    first = PR.publish_panel(panel, path).collect()
+    again = PR.publish_panel(panel, path).collect()
+    assert sorted(first) == sorted(again) == sorted(panel.collect())

@@ -110,6 +110,14 @@ def independence_test(outcomes: DataFrame) -> DataFrame:
     return chi_square_2x2(counts, MODEL_KEYS)
 
 
+def publish_panel(panel: DataFrame, path: str) -> DataFrame:
+    """Write the performance panel as the table the dashboard reads,
+    replacing its previous content, and return it read back.  The panel is
+    one row per model version, so it is written as a single file."""
+    panel.coalesce(1).write.mode("overwrite").parquet(path)
+    return panel.sparkSession.read.parquet(path)
+
+
 class PredictionData:
     def __init__(self, spark: SparkSession, root: str):
         self.prices = PriceData(spark, root)
