@@ -54,7 +54,8 @@ def current_deliveries(raw: DataFrame) -> DataFrame:
                           ["loaded_at"])
 
 
-def _reject_reason() -> F.Column:
+def reject_reason() -> F.Column:
+    """The first validity rule a classified delivery breaks, or NULL."""
     o, h, l, c = (F.col(x) for x in ("open", "high", "low", "close"))
     non_positive = ((c <= 0) | F.coalesce(o <= 0, F.lit(False))
                     | F.coalesce(h <= 0, F.lit(False))
@@ -81,7 +82,7 @@ def classify_deliveries(raw: DataFrame, instruments: DataFrame,
     return (current_deliveries(raw)
             .join(inst, "clean_symbol", "left")
             .join(days, ["exchange", "trade_date"], "left")
-            .withColumn("reason", _reject_reason()))
+            .withColumn("reason", reject_reason()))
 
 
 def clean_daily_bars(raw: DataFrame, instruments: DataFrame,
