@@ -4,7 +4,7 @@ against NumPy and their defining properties."""
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tidemark.plans import models as MO

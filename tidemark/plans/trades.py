@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import ratio
 from tidemark.functions.text import clean_label
 from tidemark.functions.time import seconds_between, utc_date, utc_floor
 from tidemark.operators.bars import ohlcv_aggregates
