@@ -267,3 +267,13 @@ def test_generic_learning(spark):
 def _logistic(**params):
     from pyspark.ml.classification import LogisticRegression
     return LogisticRegression(labelCol="label", featuresCol="features", **params)
+
+
+def test_resample_first_and_last(spark):
+    t0 = dt.datetime(2024, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
+    rows = [("a", t0 + dt.timedelta(seconds=s), float(s)) for s in (50, 10, 30, 70)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v double")
+    out = TS.resample(df, "ts", 60, {"o": ("first", "v"), "c": ("last", "v"),
+                                     "hi": ("max", "v")}, ["k"])
+    got = [(r.o, r.c, r.hi) for r in out.orderBy("period").collect()]
+    assert got == [(10.0, 50.0, 50.0), (70.0, 70.0, 70.0)]
