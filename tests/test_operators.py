@@ -277,3 +277,11 @@ def test_resample_first_and_last(spark):
                                      "hi": ("max", "v")}, ["k"])
     got = [(r.o, r.c, r.hi) for r in out.orderBy("period").collect()]
     assert got == [(10.0, 50.0, 50.0), (70.0, 70.0, 70.0)]
+
+
+def test_top_k_overall_and_pivot_values(spark, people):
+    top = FR.top_k(people.where("v IS NOT NULL"), [F.col("v").desc()], 2)
+    assert [r.id for r in top.collect()] == [3, 1]
+    wide = FR.pivot_table(people.where("g IS NOT NULL"), ["g"], "c", ["x", "y"], "v", "sum")
+    cells = {r.g: (r.x, r.y) for r in wide.collect()}
+    assert cells == {"a": (10.0, 30.0), "b": (None, None)}
