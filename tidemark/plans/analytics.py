@@ -117,10 +117,12 @@ def with_exchange(df: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def describe_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics of daily returns per instrument."""
     return summary_statistics(PriceData(spark, root).returns())
 
 
 def return_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-width histogram of daily returns per exchange, empty bins included."""
     p = PriceData(spark, root)
     return equal_width_histogram(with_exchange(p.valid_returns(), p.instruments),
                                  "exchange", "ret", 50)
@@ -138,6 +140,7 @@ def return_box_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def volume_return_density(spark: SparkSession, root: str) -> DataFrame:
+    """2-D counts of daily return against log volume."""
     p = PriceData(spark, root)
     rows = (p.valid_returns()
             .join(p.bars().select("instrument_id", "trade_date", "volume"),
@@ -151,6 +154,7 @@ FEATURE_CORRELATION_COLUMNS = ["ret_1d", "rsi_14", "macd_hist", "volume_rel"]
 
 
 def feature_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson and Spearman correlations between the daily features."""
     d = FeatureData(spark, root)
     vol = volume_average(d.prices.bars()).select(
         "instrument_id", "trade_date", F.col("rel_volume").alias("volume_rel"))
@@ -159,16 +163,19 @@ def feature_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlation_to_market(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each instrument's returns with the market fund's."""
     p = PriceData(spark, root)
     return market_correlation(market_pairs(p.valid_returns(), p.instruments))
 
 
 def market_beta(spark: SparkSession, root: str) -> DataFrame:
+    """OLS of each instrument's return on the market fund's return, with inference."""
     p = PriceData(spark, root)
     return market_regression(market_pairs(p.valid_returns(), p.instruments))
 
 
 def weekday_return_t_test(spark: SparkSession, root: str) -> DataFrame:
+    """Welch t-test of Monday against Friday returns per exchange."""
     p = PriceData(spark, root)
     rows = with_exchange(p.valid_returns(), p.instruments)
     wd = F.weekday("trade_date")
@@ -176,11 +183,13 @@ def weekday_return_t_test(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_daily_movers(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of each instrument's daily return within its exchange and day."""
     p = PriceData(spark, root)
     return daily_movers(p.valid_returns(), p.instruments)
 
 
 def market_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Advancing, declining and unchanged instruments per exchange and day."""
     p = PriceData(spark, root)
     return breadth(p.valid_returns(), p.instruments)
 

@@ -218,54 +218,67 @@ class FeatureData:
 
 
 def sma_close(spark: SparkSession, root: str) -> DataFrame:
+    """20-bar simple moving average of the close per instrument."""
     return sma_series(PriceData(spark, root).bars())
 
 
 def ema_close(spark: SparkSession, root: str) -> DataFrame:
+    """20-bar exponential moving average of the close per instrument."""
     return ema_series(PriceData(spark, root).bars())
 
 
 def rsi_close(spark: SparkSession, root: str) -> DataFrame:
+    """14-bar Wilder relative strength index of the close per instrument."""
     return rsi_series(PriceData(spark, root).bars())
 
 
 def macd_close(spark: SparkSession, root: str) -> DataFrame:
+    """MACD line, signal and histogram of the close per instrument."""
     return macd_series(PriceData(spark, root).bars())
 
 
 def bollinger_close(spark: SparkSession, root: str) -> DataFrame:
+    """20-bar Bollinger bands (2 deviations) of the close per instrument."""
     return bollinger_series(PriceData(spark, root).bars())
 
 
 def atr_bars(spark: SparkSession, root: str) -> DataFrame:
+    """14-bar Wilder average true range per instrument."""
     return atr_series(PriceData(spark, root).bars())
 
 
 def indicator_features(spark: SparkSession, root: str) -> DataFrame:
+    """The daily feature table behind the direction model and the charts."""
     return FeatureData(spark, root).features()
 
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 21-return volatility per instrument, also annualised."""
     return realised_volatility(PriceData(spark, root).valid_returns())
 
 
 def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Largest peak-to-trough fall of the adjusted close per instrument."""
     return drawdowns(PriceData(spark, root).adjusted())
 
 
 def rolling_volume_average(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 20-bar average volume and today's volume relative to it."""
     return volume_average(PriceData(spark, root).bars())
 
 
 def volume_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday decomposition of daily volume into trend, season and residual."""
     return weekday_decomposition(PriceData(spark, root).bars())
 
 
 def ar_forecast_returns(spark: SparkSession, root: str) -> DataFrame:
+    """AR(1) fit of daily returns per instrument and five-step forecasts."""
     return ar1_forecasts(PriceData(spark, root).valid_returns())
 
 
 def return_autocorrelation(spark: SparkSession, root: str) -> DataFrame:
+    """Autocorrelation of daily returns per instrument for lags 1 to 10."""
     return autocorrelations(PriceData(spark, root).valid_returns())
 
 

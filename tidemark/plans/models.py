@@ -318,19 +318,23 @@ def principal_components(scaled: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def direction_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the adjusted close rises on the exchange's next open day."""
     return ModelData(spark, root).labels()
 
 
 def train_test_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Time split of labelled days without look-ahead across the cut."""
     return ModelData(spark, root).assignment().select("instrument_id", "trade_date",
                                                       "label", "split")
 
 
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
+    """Model features standardised with training-row statistics."""
     return ModelData(spark, root).scaled()
 
 
 def encode_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Alphabetical indexes of sector, exchange and asset class."""
     return category_indexes(PriceData(spark, root).instruments)
 
 
@@ -375,6 +379,7 @@ def train_forest_direction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_validate_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Tree depth of the boosted model chosen by instrument-grouped CV."""
     return cross_validate_depth(ModelData(spark, root).rows())
 
 
@@ -414,6 +419,7 @@ def score_latest_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def boosted_return_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted regression trees forecasting the next bar's return, scored on test rows."""
     d = ModelData(spark, root)
     rets = d.prices.returns().select("instrument_id", F.col("trade_date").alias("next_date"),
                                      F.col("ret").alias("target"))
@@ -435,6 +441,7 @@ def fit_return_regression(rows: DataFrame) -> DataFrame:
 
 
 def instrument_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """k-means clusters of instruments by return profile; centres and WCSS are written."""
     p = PriceData(spark, root)
     betas = market_regression(market_pairs(p.valid_returns(), p.instruments))
     points, cols = kmeans_profiles(p.valid_returns(), betas)
@@ -446,6 +453,7 @@ def instrument_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_principal_components(spark: SparkSession, root: str) -> DataFrame:
+    """Principal components of the standardised features with explained variance."""
     return principal_components(ModelData(spark, root).scaled(), Z_FEATURES)
 
 

@@ -139,40 +139,49 @@ class PredictionData:
 
 
 def latest_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The current forecast per model, version, instrument and as-of date."""
     return PredictionData(spark, root).current()
 
 
 def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
+    """Each current forecast next to the realised next-day direction."""
     return PredictionData(spark, root).outcomes()
 
 
 def evaluate_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts and scores per model version: the performance panel."""
     return model_scores(PredictionData(spark, root).outcomes())
 
 
 def confusion_matrix_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form 2x2 confusion matrix per model version, zeros included."""
     return confusion_long(model_counts(PredictionData(spark, root).outcomes()), MODEL_KEYS)
 
 
 def prediction_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Successes, mistakes and error rate per model version and exchange."""
     d = PredictionData(spark, root)
     return outcome_counts(d.outcomes(), d.tables.instruments)
 
 
 def classification_scores_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts and scores per model version and sector."""
     d = PredictionData(spark, root)
     return sector_scores(d.outcomes(), d.tables.instruments)
 
 
 def roc_curve_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """ROC points and AUC per model version from forecast probabilities."""
     return roc_by_model(PredictionData(spark, root).outcomes())
 
 
 def accuracy_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and four-week accuracy per model version."""
     return weekly_accuracy(PredictionData(spark, root).outcomes())
 
 
 def prediction_independence_test(spark: SparkSession, root: str) -> DataFrame:
+    """Chi-square test of predicted against realised direction per model."""
     return independence_test(PredictionData(spark, root).outcomes())
 
 

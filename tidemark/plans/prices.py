@@ -437,60 +437,73 @@ def quarantine_daily_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw vendor symbol spelling with its clean ticker and instrument."""
     t = MarketTables(spark, root)
     return symbol_map(t.daily_prices, t.instruments)
 
 
 def drop_incomplete_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Clean bars that have every price field and the volume."""
     return complete_bars(PriceData(spark, root).bars())
 
 
 def fill_missing_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Clean bars with missing volumes filled by the instrument's median volume."""
     return fill_volume_with_median(PriceData(spark, root).bars())
 
 
 def price_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean close assigned to a fixed price band for band-level breakdowns."""
     return banded_closes(PriceData(spark, root).bars())
 
 
 def current_corporate_actions(spark: SparkSession, root: str) -> DataFrame:
+    """The one valid announcement per instrument, action type and ex-date."""
     return PriceData(spark, root).actions()
 
 
 def adjusted_close_series(spark: SparkSession, root: str) -> DataFrame:
+    """Closes back-adjusted for later splits and cash dividends."""
     return PriceData(spark, root).adjusted()
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily change and simple return of the adjusted close per instrument."""
     return PriceData(spark, root).returns()
 
 
 def gap_filled_closes(spark: SparkSession, root: str) -> DataFrame:
+    """A close per open exchange day, carrying the last close over missing bars."""
     p = PriceData(spark, root)
     return gap_filled(p.bars(), p.instruments, p.calendar)
 
 
 def missing_bar_report(spark: SparkSession, root: str) -> DataFrame:
+    """Open days of listed instruments without a clean bar, flagged when rejected."""
     p = PriceData(spark, root)
     return missing_bars(p.bars(), p.quarantine(), p.instruments, p.calendar)
 
 
 def dividend_yield_trailing(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing twelve-month dividend yield at each instrument's last bar."""
     p = PriceData(spark, root)
     return trailing_dividend_yield(p.bars(), p.actions(), p.instruments)
 
 
 def calendar_features_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar attributes of each bar's date, including month end on its exchange."""
     p = PriceData(spark, root)
     return calendar_features(p.bars(), p.instruments, p.calendar)
 
 
 def log_price_features(spark: SparkSession, root: str) -> DataFrame:
+    """Log, root, absolute and clipped transforms of price, volume and return."""
     p = PriceData(spark, root)
     return price_transforms(p.returns(), p.bars())
 
 
 def melt_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Clean bars in long form, one row per price field."""
     return melted_bars(PriceData(spark, root).bars())
 
 
@@ -518,6 +531,7 @@ HOT_SYMBOLS = ["QXA", "ZEPH", "MLVN", "KIRU"]
 
 
 def pivot_hot_closes(spark: SparkSession, root: str) -> DataFrame:
+    """Daily closes of the four most traded symbols side by side."""
     return pivot_closes(PriceData(spark, root).bars(), HOT_SYMBOLS)
 
 

@@ -472,10 +472,12 @@ class TradeData:
 
 
 def apply_trade_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trades as last corrected: cancels removed, amends applied."""
     return TradeData(spark, root).corrected()
 
 
 def enrich_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected trades with instrument name, exchange, sector and currency."""
     d = TradeData(spark, root)
     inst = d.tables.instruments.select("instrument_id", "name", "exchange", "sector",
                                        "currency")
@@ -485,86 +487,105 @@ def enrich_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Corrections that refer to trades the feed never delivered."""
     t = MarketTables(spark, root)
     return t.trade_corrections.join(t.trades.select("trade_id"), "trade_id",
                                     "left_anti").select(*t.trade_corrections.columns)
 
 
 def select_session_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Regular-session trades with session date and minutes since the open."""
     return session_trade_rows(TradeData(spark, root).in_session())
 
 
 def daily_bars_from_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Regular-session daily OHLCV and VWAP per instrument from corrected trades."""
     return TradeData(spark, root).daily_bars()
 
 
 def intraday_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute OHLCV and VWAP bars per instrument from corrected trades."""
     return five_minute_bars(TradeData(spark, root).corrected())
 
 
 def reconcile_vendor_close(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor close against the close built from trades, per instrument and day."""
     d = TradeData(spark, root)
     return reconcile_closes(vendor_window_bars(d.prices.bars()), d.daily_bars())
 
 
 def vendor_trade_day_difference(spark: SparkSession, root: str) -> DataFrame:
+    """Instrument-days with a vendor bar but no session trades, or the reverse."""
     d = TradeData(spark, root)
     return day_set_difference(vendor_window_bars(d.prices.bars()), d.daily_bars())
 
 
 def intraday_volume_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Average share of daily volume per half-hour session slot and exchange."""
     d = TradeData(spark, root)
     return volume_profile(session_trade_rows(d.in_session()), d.tables.instruments)
 
 
 def vwap_execution_slippage(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of large session trades from their daily VWAP, in basis points."""
     d = TradeData(spark, root)
     return execution_slippage(d.in_session(), d.daily_bars())
 
 
 def usd_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Daily notional per instrument in its currency and in dollars."""
     return TradeData(spark, root).turnover()
 
 
 def sector_daily_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Daily dollar trading statistics per sector."""
     return sector_turnover(TradeData(spark, root).usd_trades())
 
 
 def turnover_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Dollar turnover per category of each dashboard dimension."""
     return turnover_by_dimension(TradeData(spark, root).usd_trades())
 
 
 def condition_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of trades carrying each trade condition."""
     return condition_counts(MarketTables(spark, root).trades)
 
 
 def venue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each venue's share of daily trades and quantity."""
     return venue_shares(TradeData(spark, root).corrected())
 
 
 def late_trade_report(spark: SparkSession, root: str) -> DataFrame:
+    """Trades per execution day and lateness bucket, with flagged late reports."""
     return lateness_report(MarketTables(spark, root).trades)
 
 
 def hourly_trade_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Trades and volume per instrument and session hour, zero hours included."""
     d = TradeData(spark, root)
     return hourly_counts(d.corrected(), d.tables.instruments, d.tables.exchange_calendar)
 
 
 def top_traded_instruments(spark: SparkSession, root: str) -> DataFrame:
+    """The ten instruments with the largest dollar turnover each day."""
     d = TradeData(spark, root)
     return top_by_turnover(d.turnover(), d.tables.instruments)
 
 
 def price_spike_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Trades whose price is a z-score outlier for their instrument and day."""
     return spike_outliers(TradeData(spark, root).corrected())
 
 
 def approx_trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile trade size per instrument."""
     return trade_size_quantiles(TradeData(spark, root).corrected())
 
 
 def approx_distinct_instruments_by_venue(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct instruments per venue and day."""
     return distinct_instruments_estimate(MarketTables(spark, root).trades)
 
 
@@ -580,6 +601,7 @@ def fx_rate_staleness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heavy_hitter_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most traded symbols by distinct trades."""
     return most_traded_symbols(MarketTables(spark, root).trades)
 
 
