@@ -36,10 +36,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
     """Documents without the passages that earlier ones have.  Texts without
     such passages stay as they are, and documents of which nothing is left go."""
     cut = passages.cut_repeats(docs).where("cut.n_removed = 0 or cut.n_removed < cut.n_words")
-    text = F.when(F.col("cut.n_removed") > 0, F.col("cut.text")).otherwise(F.col("doc.text"))
-    return (cut.select("doc.*", text.alias("left"), (F.col("cut.n_removed") > 0).alias("changed"))
-            .withColumn("n_chars", F.when(F.col("changed"), F.length("left")).otherwise(F.col("n_chars")).cast("long"))
-            .withColumn("text", F.col("left")).select(docs.columns))
+    changed = F.col("cut.n_removed") > 0
+    new = {"text": F.when(changed, F.col("cut.text")).otherwise(F.col("doc.text")),
+           "n_chars": F.when(changed, F.length("cut.text").cast("long")).otherwise(F.col("doc.n_chars"))}
+    return cut.select(*(new.get(name, F.col("doc").getField(name)).alias(name) for name in docs.columns))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ Documents with equal sets are one set in all of this.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,8 +31,8 @@ from tidemark.session import stage
 
 #: Growth of the set sizes from one band to the next.
 _BAND_GROWTH = 1.4
-#: Segments of a set that may be left out of the index for having no elements.
-_SPARE = 1
+#: Index entries that are matched together.
+_BUCKET_ENTRIES = 1 << 20
 #: Cost of comparing two sets, in index entries.
 _COMPARE_COST = 100.0
 #: Documents on which the share of common n-grams is measured.
@@ -70,22 +71,32 @@ def _bands(size: int, percent: int) -> tuple[tuple[int, int], ...]:
     return tuple(found)
 
 
-@lru_cache(maxsize=4096)
-def allocate(top: int, percent: int, common: float) -> tuple[int, int]:
-    """Segments with and without the one-deletion selections for a band.
+def _spare(needed: int, top: int) -> int:
+    """Segments beyond the needed ones, to make up for those without elements;
+    few sets of the band have more of these."""
+    if needed == 1:
+        return 0
+    empty = 1.1 * needed * math.exp(-top / _BAND_GROWTH / (1.1 * needed + 1))
+    return 1 + math.ceil(empty + 2 * math.sqrt(empty))
+
 
-    With ``double`` of the former and ``single`` of the latter, ``2 * double +
-    single`` exceeds the differences.  The cost is that of the entries plus that
-    of the comparisons with unrelated sets, which share a segment if all its
-    elements are ``common``."""
+@lru_cache(maxsize=4096)
+def allocate(top: int, percent: int, common: float) -> tuple[int, int, int]:
+    """Segments with and without the one-deletion selections for a band, and
+    how many of the latter a set may leave out.
+
+    With ``double`` of the former and ``single`` of the latter besides the spare
+    ones, ``2 * double + single`` exceeds the differences.  The cost is that of
+    the entries plus that of the comparisons with unrelated sets, which share a
+    segment if all its elements are ``common``."""
     needed, best = most_differences(top, percent) + 1, None
-    for double in sorted({0, needed // 4, needed // 2, (needed + 1) // 2}):
-        single = max(0, needed - 2 * double)
-        single += _SPARE if single else 0
-        each = top / (single + double)
-        cost = single + double * (1 + each) + _COMPARE_COST * (single + double) * common ** each
+    for double in sorted({0, needed // 4, needed // 2}):
+        single = needed - 2 * double
+        spare = _spare(single, top * single // needed) if single else 0
+        each = top / (single + spare + double)
+        cost = single + spare + double * (1 + each) + _COMPARE_COST * (single + double) * common ** each
         if best is None or cost < best[0]:
-            best = cost, double, single
+            best = cost, double, single + spare, spare
     return best[1:]
 
 
@@ -93,7 +104,7 @@ def signatures(elements: np.ndarray, percent: int, common: float) -> np.ndarray:
     """Index entries of a set, as hashes."""
     found = []
     for band, top in _bands(len(elements), percent):
-        double, single = allocate(top, percent, common)
+        double, single, spare = allocate(top, percent, common)
         n = double + single
         value = mix(elements + np.uint64(band + 1))
         segment = (value >> np.uint64(33)).astype(np.int64) % n
@@ -106,8 +117,8 @@ def signatures(elements: np.ndarray, percent: int, common: float) -> np.ndarray:
         number = np.arange(n, dtype=np.uint64) + np.uint64((band + 1) << 32)
         chosen = np.ones(n, dtype=bool)
         # Sets that lack elements in a segment would all meet there.  The spare
-        # segment makes up for one that is left out.
-        if np.count_nonzero(sizes[double:] == 0) <= _SPARE:
+        # segments make up for those left out; a set with more keeps them all.
+        if np.count_nonzero(sizes[double:] == 0) <= spare:
             chosen[double:] = sizes[double:] > 0
         found.append(mix(whole + mix(number))[chosen])
         lacking = segment < double
@@ -131,7 +142,72 @@ def common_share(docs: DataFrame, length: int, text_col: str) -> float:
     return min(0.9, max(0.05, (shared or 0) / max(total or 0, 1)))
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, length: int, percent: int, kind: str) -> DataFrame:
+def _digest(elements: np.ndarray) -> bytes:
+    return hashlib.blake2b(elements.tobytes(), digest_size=16).digest()
+
+
+def _shared_entries(texts: DataFrame, length: int, percent: int, common: float, buckets: int) -> DataFrame:
+    """Index entries of two ids or more, as rows of ``entry`` and ``id``.
+
+    Most entries belong to one set.  So the index is not sorted row by row:
+    tasks send sorted runs of entries and ids to ``buckets`` ranges of hash
+    values, and each range is matched as arrays.  Of equal sets that a task
+    reads together, only that with the smallest id is sent."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first: dict[bytes, tuple[int, np.ndarray]] = {}
+            for (_, own), own_id in zip(_text_sets(as_bytes(batch.column(1)), length), batch.column(0).to_pylist()):
+                if len(own):
+                    key = _digest(own)
+                    if key not in first:
+                        first[key] = own_id, signatures(own, percent, common)
+                    elif own_id < first[key][0]:
+                        first[key] = own_id, first[key][1]
+            if not first:
+                continue
+            entry = np.concatenate([e for _, e in first.values()])
+            ids = np.repeat(np.array([i for i, _ in first.values()], dtype=np.int64), [len(e) for _, e in first.values()])
+            order = np.argsort(entry)
+            entry, ids = entry[order], ids[order]
+            bucket = ((entry >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+            for at in range(0, len(cuts) - 1, 1000):
+                spans = list(zip(cuts[at:at + 1000], cuts[at + 1:at + 1001]))
+                # Bytes of equal rank lie together, so that those of ids compress well.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bucket[cuts[at:at + len(spans)]]), pa.array([entry[a:b].tobytes() for a, b in spans], pa.binary()),
+                     pa.array([ids[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in spans], pa.binary())],
+                    names=["bucket", "entries", "ids"])
+
+    def match(entries: list[bytes], ids: list[bytes]) -> Iterator[pa.RecordBatch]:
+        entry = np.frombuffer(b"".join(entries), dtype=np.int64)
+        own = np.concatenate([np.frombuffer(i, dtype=np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for i in ids])
+        order = np.argsort(entry)
+        entry, own = entry[order], own[order]
+        same = entry[1:] == entry[:-1]
+        keep = np.append(same, False) | np.append(False, same)
+        if keep.any():
+            yield pa.RecordBatch.from_arrays([pa.array(entry[keep]), pa.array(own[keep])], names=["entry", "id"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, entries, ids = None, [], []
+        for batch in batches:
+            for bucket, some, own in zip(*(column.to_pylist() for column in batch.columns)):
+                if bucket != at and entries:
+                    yield from match(entries, ids)
+                    entries, ids = [], []
+                at = bucket
+                entries.append(some)
+                ids.append(own)
+        if entries:
+            yield from match(entries, ids)
+
+    n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (texts.mapInArrow(send, "bucket long, entries binary, ids binary")
+            .repartition(n, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, "entry long, id long"))
+
+
+def _compare(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets reach the similarity."""
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +220,7 @@ def _compare(pairs: DataFrame, texts: DataFrame, length: int, percent: int, kind
 
     return stage(pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-                 .select("a", "b", "text_a", "text_b").mapInArrow(linked, f"a {kind}, b {kind}"))
+                 .select("a", "b", "text_a", "text_b").mapInArrow(linked, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_col: str = "doc_id",
@@ -152,34 +228,33 @@ def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_co
     """Group documents that are linked by a Jaccard similarity of ``percent``
     or more between their sets of ``length``-word n-grams.
 
-    The result has a row per id: ``n_shingles``, the size of its set, and
+    The result has a row per id, an integer: ``n_shingles``, the size of its set, and
     ``component_id``, the smallest id that it reaches by links, itself
     included.  Null texts and texts without words have an empty set and no
     links.  Rows that share an id are one document, linked by any of its texts,
     and rows without an id are left out.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    kind = texts.schema["id"].dataType.simpleString()
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     common = common_share(docs, length, text_col)
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, entries = [], [], []
+            sizes, digests = [], []
             for _, own in _text_sets(as_bytes(batch.column(1)), length):
                 sizes.append(len(own))
-                digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
-                entries.append(signatures(own, percent, common).view(np.int64) if len(own) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(entries, pa.list_(pa.int64()))], names=["id", "size", "digest", "entries"])
+                digests.append(_digest(own) if len(own) else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())],
+                                             names=["id", "size", "digest"])
 
-    sets = stage(texts.mapInArrow(index, f"id {kind}, size long, digest binary, entries array<long>"))
+    sets = stage(texts.mapInArrow(describe, "id long, size long, digest binary"))
     equal = stage(sets.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                   .where("digest is not null and first < last").select("digest", "first"))
-    joined = sets.join(equal, "digest", "left").withColumn("first", F.coalesce("first", "id"))
+    joined = stage(sets.join(equal, "digest", "left").select("id", "size", F.coalesce("first", "id").alias("first")))
 
     # Entries that two different sets share, with the smallest of those.
-    entries = joined.where("id = first").select("id", "size", F.explode("entries").alias("entry"))
+    total = sets.agg(F.sum("size")).first()[0] or 0
+    entries = stage(_shared_entries(texts, length, percent, common, 1 + total // _BUCKET_ENTRIES)
+                    .join(joined.where("id = first").select("id", "size"), "id"))
     shared = stage(entries.groupBy("entry").agg(F.min(F.struct("id", "size")).alias("centre"), F.max("id").alias("last"))
                    .where("centre.id < last").select("entry", "centre"))
     met = stage(entries.join(shared, "entry"))
@@ -188,7 +263,7 @@ def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_co
     fits = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     stars = stage(met.where(F.col("id") > F.col("centre.id")).where(fits(F.col("size"), F.col("centre.size")))
                   .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = _compare(stars, known, length, percent, kind)
+    links = _compare(stars, known, length, percent)
 
     # Where an entry's sets are now in one component, no link is missing.  The
     # others are compared across components.
@@ -203,9 +278,9 @@ def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_co
                        & (F.col("one.part") != F.col("two.part")) & fits(F.col("one.size"), F.col("two.size")))
               .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
               .join(stars, ["a", "b"], "left_anti"))
-    parts = stage(connected_components(links.union(_compare(across, known, length, percent, kind))))
+    parts = stage(connected_components(links.union(_compare(across, known, length, percent))))
 
-    return (joined.select("id", "size", "first").join(parts.withColumnRenamed("node", "first"), "first", "left")
+    return (joined.join(parts.withColumnRenamed("node", "first"), "first", "left")
             .groupBy("id").agg(F.min("size").alias("n_shingles"), F.min(F.coalesce("component", "first")).alias("component_id"))
             .withColumnRenamed("id", id_col))
 
