@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 
 
@@ -9,3 +12,20 @@ def as_bytes(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of a string column, without decoding them."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
     return column.cast(kind).to_pylist()
+
+
+def groups_of(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
+    """Runs of rows with equal integer keys, over batches sorted by them."""
+    held: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        values = np.stack([held.column(key).to_numpy() for key in keys])
+        ends = np.flatnonzero((np.diff(values, axis=1) != 0).any(axis=0)) + 1
+        for begin, end in zip(np.append(0, ends[:-1]), ends):
+            yield held.slice(begin, end - begin)
+        if len(ends):
+            # The last group may go on in the next batch.
+            held = held.slice(ends[-1])
+    if held is not None and len(held):
+        yield held

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             return small.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 centres.select(F.col("a").alias("node"), F.col("a").alias("component")))
         links = small
+
+
+def smallest_linked(ids: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """For each of a few nodes the smallest id of its component.  ``one`` and
+    ``two`` are the positions that links join, each link in both directions."""
+    order = np.argsort(ids, kind="stable")
+    part = np.empty(len(ids), dtype=np.int64)
+    part[order] = np.arange(len(ids))
+    while True:
+        lower = part.copy()
+        np.minimum.at(lower, one, part[two])
+        if (lower == part).all():
+            return ids[order[part]]
+        part = lower

@@ -24,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import as_bytes
-from tidemark.llm.components import connected_components
+from tidemark.llm.batches import as_bytes, groups_of
+from tidemark.llm.components import connected_components, smallest_linked
 from tidemark.llm.hashing import hash_windows, hash_words, mix
 from tidemark.session import stage
 
 #: Growth of the set sizes from one band to the next.
 _BAND_GROWTH = 1.4
+#: Elements of the sets that are compared together.
+_BLOCK_ELEMENTS = 400_000
 #: Index entries that are matched together.
 _BUCKET_ENTRIES = 1 << 20
 #: Cost of comparing two sets, in index entries.
@@ -207,20 +209,57 @@ def _shared_entries(texts: DataFrame, length: int, percent: int, common: float,
             .repartition(n, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, "entry long, id long"))
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets reach the similarity."""
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of common elements of all pairs among a few sets."""
+    n, sizes = len(sets), [len(own) for own in sets]
+    element, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(n), sizes), count > 1
+    column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    total = np.zeros((n, n), dtype=np.float32)
+    width = 4096
+    cuts = np.searchsorted(column, np.arange(0, int(shared.sum()) + width, width))
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        part = np.zeros((n, width), dtype=np.float32)
+        part[row[a:b], column[a:b] - i * width] = 1
+        total += part @ part.T
+    return total.astype(np.int64)
+
+
+def _compare(met: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links among sets that met, as ``a`` and ``b``: enough of them to connect
+    all that are linked.
+
+    Sets are compared with all others that met the same smallest set.  Such a
+    group is cut into blocks by its number of elements, and each pair of blocks
+    is compared on its own, as a product of matrices, so unrelated pairs leave
+    no rows."""
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (_text_sets(as_bytes(batch.column(i)), length) for i in (2, 3))
-            keep = []
-            for (_, a), (_, b) in zip(left, right):
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return stage(pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-                 .select("a", "b", "text_a", "text_b").mapInArrow(linked, "a long, b long"))
+        for group in groups_of(batches, ("centre", "low", "high")):
+            if len(group) > 1:
+                ids, block = group.column("id").to_numpy(), group.column("block").to_numpy()
+                sets = [own for _, own in _text_sets(as_bytes(group.column("text").combine_chunks()), length)]
+                both, sizes = _overlaps(sets), np.array([len(own) for own in sets])
+                near = 100 * both >= percent * (sizes[:, None] + sizes - both)
+                np.fill_diagonal(near, False)
+                if group.column("low")[0] != group.column("high")[0]:
+                    near &= block[:, None] != block
+                one, two = np.nonzero(near)
+                part = smallest_linked(ids, one, two)
+                moved = part != ids
+                yield pa.RecordBatch.from_arrays([pa.array(part[moved]), pa.array(ids[moved])], names=["a", "b"])
+
+    groups = met.select("centre", "id", "size").distinct()
+    blocks = groups.groupBy("centre").agg(F.ceil(F.sum("size") / _BLOCK_ELEMENTS).cast("int").alias("blocks"))
+    n = int(met.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stage(groups.join(blocks, "centre")
+                 .withColumn("block", F.pmod(F.xxhash64("id", F.lit(3)), F.col("blocks")).cast("int"))
+                 .join(texts, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                 .select("centre", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                         "block", "id", "text")
+                 .repartition(n, "centre", "low", "high").sortWithinPartitions("centre", "low", "high", "id")
+                 .mapInArrow(linked, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_col: str = "doc_id",
@@ -255,30 +294,11 @@ def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_co
     total = sets.agg(F.sum("size")).first()[0] or 0
     entries = stage(_shared_entries(texts, length, percent, common, 1 + total // _BUCKET_ENTRIES)
                     .join(joined.where("id = first").select("id", "size"), "id"))
-    shared = stage(entries.groupBy("entry").agg(F.min(F.struct("id", "size")).alias("centre"), F.max("id").alias("last"))
-                   .where("centre.id < last").select("entry", "centre"))
-    met = stage(entries.join(shared, "entry"))
+    shared = stage(entries.groupBy("entry").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
+                   .where("centre < last").select("entry", "centre"))
+    met = stage(entries.join(shared, "entry").select("centre", "id", "size").distinct())
     known = stage(texts.join(met.select("id").distinct(), "id"))
-
-    fits = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    stars = stage(met.where(F.col("id") > F.col("centre.id")).where(fits(F.col("size"), F.col("centre.size")))
-                  .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = _compare(stars, known, length, percent)
-
-    # Where an entry's sets are now in one component, no link is missing.  The
-    # others are compared across components.
-    parts = stage(connected_components(links))
-    met = (met.join(parts.withColumnRenamed("node", "id"), "id", "left")
-           .select("entry", "id", "size", F.coalesce("component", "id").alias("part")))
-    split = (met.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-             .where("low < high").select("entry"))
-    open_entries = stage(met.join(split, "entry").distinct())
-    one, two = open_entries.alias("one"), open_entries.alias("two")
-    across = (one.join(two, (F.col("one.entry") == F.col("two.entry")) & (F.col("one.id") < F.col("two.id"))
-                       & (F.col("one.part") != F.col("two.part")) & fits(F.col("one.size"), F.col("two.size")))
-              .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
-              .join(stars, ["a", "b"], "left_anti"))
-    parts = stage(connected_components(links.union(_compare(across, known, length, percent))))
+    parts = stage(connected_components(_compare(met, known, length, percent)))
 
     return (joined.join(parts.withColumnRenamed("node", "first"), "first", "left")
             .groupBy("id").agg(F.min("size").alias("n_shingles"), F.min(F.coalesce("component", "first")).alias("component_id"))

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import connected_components
+from tidemark.llm.batches import groups_of
+from tidemark.llm.components import connected_components, smallest_linked
 from tidemark.llm.hashing import mix
 from tidemark.session import stage
 
@@ -100,17 +101,8 @@ def _links(rows: dict, bucket: int, crossed: bool, least: float) -> dict | None:
         common = (mine[:, :, None] == rows["buckets"][b][:, None, :]).any(axis=2)
         here = np.where(common, mine, np.iinfo(np.int64).max).min(axis=1) == bucket
         counts += np.bincount(a[here], weights=rows["copies"][b[here]], minlength=n)
-    order = np.argsort(rows["id"], kind="stable")
-    part = np.empty(n, dtype=np.int64)
-    part[order] = np.arange(n)
-    while True:
-        lower = part.copy()
-        np.minimum.at(lower, one, part[two])
-        if (lower == part).all():
-            break
-        part = lower
-    linked = near.any(axis=1)
-    return {"id": rows["id"][linked], "links": counts[linked].astype(np.int64), "part": rows["id"][order[part[linked]]]}
+    part, linked = smallest_linked(rows["id"], one, two), near.any(axis=1)
+    return {"id": rows["id"][linked], "links": counts[linked].astype(np.int64), "part": part[linked]}
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_id",
@@ -162,31 +154,15 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
              .select("bucket", "low", "high", "block", "id", "copies", "vector", "buckets"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-
-        def found(table: pa.Table, begins: np.ndarray) -> Iterator[pa.RecordBatch]:
-            data = {c: table.column(c).to_numpy() for c in ("bucket", "low", "high", "block", "id", "copies")}
-            values = table.column("vector").combine_chunks()
-            lists = np.array(table.column("buckets").to_pylist(), dtype=np.int64)
-            for a, b in zip(begins[:-1], begins[1:]):
-                if b - a > 1:
-                    own = {c: data[c][a:b] for c in ("id", "copies", "block")}
-                    own |= {"vector": _vectors(values, np.arange(a, b)), "buckets": lists[a:b]}
-                    links = _links(own, data["bucket"][a], data["low"][a] != data["high"][a], least)
-                    if links:
-                        yield pa.RecordBatch.from_arrays(list(map(pa.array, links.values())), names=list(links))
-
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            keys = np.stack([held.column(c).to_numpy() for c in ("bucket", "low", "high")])
-            begins = np.flatnonzero((np.diff(keys, axis=1) != 0).any(axis=0)) + 1
-            if len(begins):
-                # The last group may go on in the next batch.
-                yield from found(held.slice(0, begins[-1]), np.append(0, begins))
-                held = held.slice(begins[-1])
-        if held is not None and len(held):
-            yield from found(held, np.array([0, len(held)]))
+        for group in groups_of(batches, ("bucket", "low", "high")):
+            if len(group) > 1:
+                rows = {c: group.column(c).to_numpy() for c in ("id", "copies", "block")}
+                rows["vector"] = _vectors(group.column("vector").combine_chunks(), np.arange(len(group)))
+                rows["buckets"] = np.array(group.column("buckets").to_pylist(), dtype=np.int64)
+                bucket, low, high = (group.column(c)[0].as_py() for c in ("bucket", "low", "high"))
+                links = _links(rows, bucket, low != high, least)
+                if links:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, links.values())), names=list(links))
 
     n = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = stage(pairs.repartition(n, "bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "id")
