@@ -24,7 +24,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Documents of a source that are put in order together.
-_SLICE_ROWS = 20_000
+_SLICE_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
