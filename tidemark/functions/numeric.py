@@ -17,4 +17,5 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 
 def clip(c: Column | str, lower: float, upper: float) -> Column:
     """Limit a value to ``[lower, upper]``; NULL stays NULL."""
-    return F.least(F.greatest(_col(c), F.lit(lower)), F.lit(upper))
+    limited = F.least(F.greatest(_col(c), F.lit(lower)), F.lit(upper))
+    return F.when(_col(c).isNotNull(), limited)

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import join_groups
 from tidemark.session import stage
 
 
@@ -58,7 +59,7 @@ def value_counts_with_offsets(df: DataFrame, by: Sequence[str], value: str,
         F.sum("range_cnt").over(group).alias("n"))
     inside = (Window.partitionBy(*by, "range").orderBy(value)
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (keyed.join(offsets, [*by, "range"])
+    return (join_groups(keyed, offsets, by, ["range"])
             .select(*by, value, "cnt",
                     (F.col("offset") + F.coalesce(F.sum("cnt").over(inside), F.lit(0)))
                     .alias("below"), "n"))
@@ -71,7 +72,7 @@ def average_ranks(df: DataFrame, by: Sequence[str], value: str,
     by = list(by)
     ranks = value_counts_with_offsets(df, by, value).select(
         *by, value, (F.col("below") + (F.col("cnt") + 1) / 2.0).alias(rank_name))
-    return df.join(ranks, [*by, value], "left")
+    return join_groups(df, ranks, by, [value], "left")
 
 
 def _holds_position(k: Column) -> Column:

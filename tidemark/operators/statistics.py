@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import join_groups
 from tidemark.functions.distributions import chi_square_upper_p, student_t_two_sided_p
 from tidemark.operators.ranking import exact_quantiles, value_counts_with_offsets
 from tidemark.session import stage
@@ -31,13 +32,13 @@ def equal_width_histogram(df: DataFrame, by: str, value: str, bins: int = 50) ->
     empty bins included."""
     ranges = df.groupBy(by).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
     ranges = ranges.withColumn("width", (F.col("hi") - F.col("lo")) / bins)
-    counts = (df.join(ranges, by)
+    counts = (join_groups(df.where(F.col(value).isNotNull()), ranges, [by])
               .withColumn("bin", _bin_index(F.col(value), F.col("lo"), F.col("width"), bins))
               .groupBy(by, "bin").agg(F.count(F.lit(1)).alias("count")))
     last_bin = F.when(F.col("width") > 0, F.lit(bins)).otherwise(F.lit(1))
     grid = ranges.select(by, "lo", "hi", "width",
                          F.explode(F.sequence(F.lit(1), last_bin)).alias("bin"))
-    return (grid.join(counts, [by, "bin"], "left")
+    return (join_groups(grid, counts, [by], ["bin"], "left")
             .select(by, "bin",
                     (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("lower"),
                     F.when(F.col("width") > 0, F.col("lo") + F.col("bin") * F.col("width"))
@@ -53,11 +54,11 @@ def box_statistics(df: DataFrame, by: str, value: str) -> DataFrame:
     fences = q.select(by, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_f"),
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_f"))
     x = F.col(value)
-    tails = (df.where(x.isNotNull()).join(fences, by).groupBy(by).agg(
+    tails = (join_groups(df.where(x.isNotNull()), fences, [by]).groupBy(by).agg(
         F.min(F.when(x >= F.col("lo_f"), x)).alias("lower_whisker"),
         F.max(F.when(x <= F.col("hi_f"), x)).alias("upper_whisker"),
         F.count_if((x < F.col("lo_f")) | (x > F.col("hi_f"))).alias("outliers")))
-    return q.join(tails, by).select(by, "n", "q1", "median", "q3", "lower_whisker",
+    return join_groups(q, tails, [by]).select(by, "n", "q1", "median", "q3", "lower_whisker",
                                     "upper_whisker", "outliers")
 
 
@@ -154,7 +155,7 @@ def describe_columns(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ())
         q = q.select(*by, F.col("q0").alias("q1"), F.col("q1").alias("median"),
                      F.col("q2").alias("q3"))
         if by:
-            part = m.join(q, by, "left")
+            part = join_groups(m, q, by, how="left")
         else:
             part = m.withColumns({k: q.select(k).scalar() for k in ("q1", "median", "q3")})
         part = part.withColumn("column", F.lit(c)).select(
@@ -171,7 +172,7 @@ def zscore_outliers(df: DataFrame, col: str, threshold: float = 3.0,
     statistics are aggregated and joined back."""
     by = list(by)
     stats = df.groupBy(*by).agg(F.avg(col).alias("_m"), F.stddev_pop(col).alias("_s"))
-    rows = df.join(stats, by) if by else df.withColumns(
+    rows = join_groups(df, stats, by) if by else df.withColumns(
         {"_m": stats.select("_m").scalar(), "_s": stats.select("_s").scalar()})
     z = F.when(F.col("_s") > 0, (F.col(col) - F.col("_m")) / F.col("_s"))
     return (rows.withColumn("z", z)

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import join_groups
 from tidemark.functions.time import utc_floor
 from tidemark.operators.bars import ohlcv_aggregates
 
@@ -32,7 +33,7 @@ def resample(df: DataFrame, ts: str, every_seconds: int, aggs: Mapping[str, tupl
     spans = got.groupBy(*by).agg(F.min("period").alias("_a"), F.max("period").alias("_b"))
     step = F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {every_seconds})")
     grid = spans.select(*by, F.explode(F.sequence("_a", "_b", step)).alias("period"))
-    out = grid.join(got, [*by, "period"], "left")
+    out = join_groups(grid, got, by, ["period"], "left")
     counts = [name for name, (fn, _) in aggs.items() if fn == "count"]
     return out.fillna(0, subset=counts) if counts else out
 
@@ -72,7 +73,7 @@ def seasonal_decompose(df: DataFrame, col: str, period: int, by: Sequence[str],
     rows = df.withColumn("trend", trend).withColumn("_phase", ph)
     means = (rows.groupBy(*by, "_phase").agg(F.avg(F.col(col) - F.col("trend")).alias("_s"))
              .withColumn("seasonal", F.col("_s") - F.avg("_s").over(Window.partitionBy(*by))))
-    return (rows.join(means.select(*by, "_phase", "seasonal"), [*by, "_phase"])
+    return (join_groups(rows, means.select(*by, "_phase", "seasonal"), by, ["_phase"])
             .withColumn("resid", F.col(col) - F.col("trend") - F.col("seasonal"))
             .drop("_phase"))
 

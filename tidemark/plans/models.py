@@ -23,6 +23,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.regression import GBTRegressor
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from tidemark.operators.learning import fit_pipeline, prob_and_class
 from tidemark.plans.analytics import market_pairs, market_regression
 from tidemark.plans.features import FeatureData
 from tidemark.plans.prices import PRICE_CTES, PriceData, direction
-from tidemark.session import checkpoint_root, run_folder, stage
+from tidemark.session import checkpoint_root, read_if_present, run_folder, stage
 
 # First day of the test period.
 CUTOFF = dt.date(2023, 10, 2)
@@ -391,7 +392,9 @@ def score_latest_day(spark: SparkSession, root: str) -> DataFrame:
     path = f"{model_store(spark)}/{GBT_MODEL_NAME}/{version}"
     try:
         model, meta = load_model(spark, path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         train_boosted_direction(spark, root)
         model, meta = load_model(spark, path)
     feats = d.features_data.features()
@@ -405,7 +408,13 @@ def score_latest_day(spark: SparkSession, root: str) -> DataFrame:
             .join(d.indexes(), "instrument_id").fillna(0.0, subset=Z_FEATURES))
     scored = prob_and_class(model.transform(rows))
     store = d.prices.tables.model_predictions
-    next_id = store.agg(F.max("prediction_id")).scalar()
+    # Ids go on from the input table and from what earlier runs appended.
+    appended = f"{checkpoint_root(spark)}/tidemark/prediction_store"
+    ids = store.select("prediction_id")
+    earlier = read_if_present(spark, appended)
+    if earlier is not None:
+        ids = ids.union(earlier.select("prediction_id"))
+    next_id = ids.agg(F.max("prediction_id")).scalar()
     out = scored.select(
         (F.coalesce(next_id, F.lit(0)) + 1 + F.monotonically_increasing_id())
         .alias("prediction_id"),
@@ -414,7 +423,7 @@ def score_latest_day(spark: SparkSession, root: str) -> DataFrame:
         F.col("predicted_up").cast("int"), "prob_up",
         F.current_timestamp().alias("created_at"))
     out = stage(out)
-    out.write.mode("append").parquet(f"{checkpoint_root(spark)}/tidemark/prediction_store")
+    out.write.mode("append").parquet(appended)
     return out
 
 

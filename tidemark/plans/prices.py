@@ -719,7 +719,7 @@ SELECT r.instrument_id, r.trade_date,
        CASE WHEN b.volume > -1 THEN ln(1 + b.volume) END AS log1p_volume,
        CASE WHEN b.volume >= 0 THEN sqrt(b.volume) END AS sqrt_volume,
        abs(r.ret) AS abs_ret,
-       least(greatest(r.ret, -0.1), 0.1) AS clipped_ret
+       CASE WHEN r.ret IS NOT NULL THEN least(greatest(r.ret, -0.1), 0.1) END AS clipped_ret
 FROM returns r JOIN bars b USING (instrument_id, trade_date)
 """
 

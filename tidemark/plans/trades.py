@@ -216,15 +216,17 @@ def fx_daily_rates(fx: DataFrame, until: F.Column) -> DataFrame:
                     F.explode(F.sequence("rate_date", "last_day")).alias("day")))
 
 
-def with_usd_rate(df: DataFrame, fx: DataFrame, date_col: str,
-                  until: F.Column | None = None) -> DataFrame:
+def with_usd_rate(df: DataFrame, fx: DataFrame, date_col: str) -> DataFrame:
     """Attach rate_date and usd_per_unit for each row's currency and date.
-    US dollars convert at 1 with no rate_date.  The last fixing stays in
-    force up to ``until`` (default: the run date), which keeps the rate
-    table bounded by currencies x calendar days without a pass over ``df``."""
-    until = F.current_date() if until is None else until
-    rates = fx_daily_rates(fx, until).withColumnRenamed("day", date_col)
-    joined = df.join(rates, ["currency", date_col], "left")
+    US dollars convert at 1 with no rate_date.  The last fixing of a currency
+    stays in force for all later dates."""
+    rates = (fx_daily_rates(fx, F.lit(None).cast("date")).withColumnRenamed("day", date_col))
+    last = (fx.where(F.col("usd_per_unit").isNotNull()).groupBy("currency")
+            .agg(F.max(F.struct("rate_date", "usd_per_unit")).alias("last_fixing")))
+    after = F.col(date_col) > F.col("last_fixing.rate_date")
+    joined = (df.join(rates, ["currency", date_col], "left").join(last, "currency", "left")
+              .withColumns({c: F.when(after, F.col(f"last_fixing.{c}")).otherwise(F.col(c))
+                            for c in ("rate_date", "usd_per_unit")}).drop("last_fixing"))
     usd = F.col("currency") == "USD"
     return (joined
             .withColumn("rate_date", F.when(usd, F.lit(None).cast("date"))
