@@ -31,8 +31,10 @@ from tidemark.session import stage
 
 #: Growth of the set sizes from one band to the next.
 _BAND_GROWTH = 1.4
-#: Elements of the sets that are compared together.
-_BLOCK_ELEMENTS = 400_000
+#: Elements of the sets that are compared together, and number of such sets.
+_BLOCK_ELEMENTS, _BLOCK_SETS = 400_000, 800
+#: Counters of a set's sketch.
+_COUNTERS = 512
 #: Index entries that are matched together.
 _BUCKET_ENTRIES = 1 << 20
 #: Cost of comparing two sets, in index entries.
@@ -227,19 +229,55 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def _sketch(elements: np.ndarray) -> bytes:
+    """Counts of the elements by a part of their hash.  The counts of two sets
+    differ by no more than the sets do, which rules out most unrelated pairs
+    without their texts."""
+    counts = np.bincount((elements >> np.uint64(20)).astype(np.int64) % _COUNTERS, minlength=_COUNTERS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _in_blocks(met: DataFrame, content: DataFrame) -> DataFrame:
+    """Sets that met the same smallest set, with their ``content``, cut into
+    blocks by number and size.  Each pair of blocks lies together, sorted."""
+    blocks = met.groupBy("centre").agg(F.ceil(F.greatest(
+        F.sum("size") / _BLOCK_ELEMENTS, F.count("*") / _BLOCK_SETS)).cast("int").alias("blocks"))
+    n = int(met.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (met.join(blocks, "centre")
+            .withColumn("block", F.pmod(F.xxhash64("id", F.lit(3)), F.col("blocks")).cast("int"))
+            .join(content, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("centre", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "id", "size", "content")
+            .repartition(n, "centre", "low", "high").sortWithinPartitions("centre", "low", "high", "id"))
+
+
+def _possible(met: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The sets that may be similar to another one they met, by the sketches."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups_of(batches, ("centre", "low", "high")):
+            if len(group) > 1:
+                counts = np.frombuffer(b"".join(group.column("content").to_pylist()), dtype=np.uint8)
+                counts, size = counts.reshape(len(group), -1).astype(np.int16), group.column("size").to_numpy()
+                keep = np.zeros(len(group), dtype=bool)
+                for i in range(len(group) - 1):
+                    differ = np.abs(counts[i + 1:] - counts[i]).sum(axis=1)
+                    close = (100 + percent) * differ <= (100 - percent) * (size[i + 1:] + size[i])
+                    keep[i + 1:] |= close
+                    keep[i] |= close.any()
+                yield from group.select(["centre", "id", "size"]).filter(pa.array(keep)).to_batches()
+
+    return stage(_in_blocks(met, sketches).mapInArrow(near, "centre long, id long, size long").distinct())
+
+
 def _compare(met: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """Links among sets that met, as ``a`` and ``b``: enough of them to connect
-    all that are linked.
-
-    Sets are compared with all others that met the same smallest set.  Such a
-    group is cut into blocks by its number of elements, and each pair of blocks
-    is compared on its own, as a product of matrices, so unrelated pairs leave
-    no rows."""
+    all that are linked.  Each pair of blocks is compared as a product of
+    matrices, so unrelated pairs leave no rows."""
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches, ("centre", "low", "high")):
             if len(group) > 1:
                 ids, block = group.column("id").to_numpy(), group.column("block").to_numpy()
-                sets = [own for _, own in _text_sets(as_bytes(group.column("text").combine_chunks()), length)]
+                sets = [own for _, own in _text_sets(as_bytes(group.column("content").combine_chunks()), length)]
                 both, sizes = _overlaps(sets), np.array([len(own) for own in sets])
                 near = 100 * both >= percent * (sizes[:, None] + sizes - both)
                 np.fill_diagonal(near, False)
@@ -250,16 +288,7 @@ def _compare(met: DataFrame, texts: DataFrame, length: int, percent: int) -> Dat
                 moved = part != ids
                 yield pa.RecordBatch.from_arrays([pa.array(part[moved]), pa.array(ids[moved])], names=["a", "b"])
 
-    groups = met.select("centre", "id", "size").distinct()
-    blocks = groups.groupBy("centre").agg(F.ceil(F.sum("size") / _BLOCK_ELEMENTS).cast("int").alias("blocks"))
-    n = int(met.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return stage(groups.join(blocks, "centre")
-                 .withColumn("block", F.pmod(F.xxhash64("id", F.lit(3)), F.col("blocks")).cast("int"))
-                 .join(texts, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                 .select("centre", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                         "block", "id", "text")
-                 .repartition(n, "centre", "low", "high").sortWithinPartitions("centre", "low", "high", "id")
-                 .mapInArrow(linked, "a long, b long"))
+    return stage(_in_blocks(met, texts.withColumnRenamed("text", "content")).mapInArrow(linked, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_col: str = "doc_id",
@@ -278,14 +307,15 @@ def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_co
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests = [], []
+            sizes, digests, sketches = [], [], []
             for _, own in _text_sets(as_bytes(batch.column(1)), length):
                 sizes.append(len(own))
                 digests.append(_digest(own) if len(own) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())],
-                                             names=["id", "size", "digest"])
+                sketches.append(_sketch(own))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                                              pa.array(sketches, pa.binary())], names=["id", "size", "digest", "sketch"])
 
-    sets = stage(texts.mapInArrow(describe, "id long, size long, digest binary"))
+    sets = stage(texts.mapInArrow(describe, "id long, size long, digest binary, sketch binary"))
     equal = stage(sets.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                   .where("digest is not null and first < last").select("digest", "first"))
     joined = stage(sets.join(equal, "digest", "left").select("id", "size", F.coalesce("first", "id").alias("first")))
@@ -297,6 +327,7 @@ def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_co
     shared = stage(entries.groupBy("entry").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
                    .where("centre < last").select("entry", "centre"))
     met = stage(entries.join(shared, "entry").select("centre", "id", "size").distinct())
+    met = _possible(met, sets.select("id", F.col("sketch").alias("content")), percent)
     known = stage(texts.join(met.select("id").distinct(), "id"))
     parts = stage(connected_components(_compare(met, known, length, percent)))
 
