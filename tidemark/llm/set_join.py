@@ -36,7 +36,7 @@ _BLOCK_ELEMENTS, _BLOCK_SETS = 400_000, 800
 #: Counters of a set's sketch.
 _COUNTERS = 512
 #: Index entries that are matched together.
-_BUCKET_ENTRIES = 1 << 20
+_BUCKET_ENTRIES = 1 << 18
 #: Cost of comparing two sets, in index entries.
 _COMPARE_COST = 100.0
 #: Documents on which the share of common n-grams is measured.
