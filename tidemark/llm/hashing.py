@@ -12,8 +12,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-# Bytes hashed at once; bounds the temporary arrays to about 40 MB.
-CHUNK_BYTES = 1 << 20
+# Bytes hashed at once; bounds the temporary arrays to about 10 MB.
+CHUNK_BYTES = 1 << 18
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xC2B2AE3D27D4EB4F

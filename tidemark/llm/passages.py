@@ -141,7 +141,8 @@ def _cut(length: int):
                                         ("spans", pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))),
                                         ("text", pa.string())]))
 
-    return cut
+    # Otherwise a filter on the result would cut every text once more.
+    return cut.asNondeterministic()
 
 
 def cut_repeats(docs: DataFrame, length: int = WINDOW_WORDS, id_col: str = "doc_id",

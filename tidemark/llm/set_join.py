@@ -220,13 +220,13 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
     total = np.zeros((n, n), dtype=np.float32)
-    width = 4096
+    width = 1024
     cuts = np.searchsorted(column, np.arange(0, int(shared.sum()) + width, width))
     for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
         part = np.zeros((n, width), dtype=np.float32)
         part[row[a:b], column[a:b] - i * width] = 1
         total += part @ part.T
-    return total.astype(np.int64)
+    return total
 
 
 def _sketch(elements: np.ndarray) -> bytes:
@@ -279,7 +279,9 @@ def _compare(met: DataFrame, texts: DataFrame, length: int, percent: int) -> Dat
                 ids, block = group.column("id").to_numpy(), group.column("block").to_numpy()
                 sets = [own for _, own in _text_sets(as_bytes(group.column("content").combine_chunks()), length)]
                 both, sizes = _overlaps(sets), np.array([len(own) for own in sets])
-                near = 100 * both >= percent * (sizes[:, None] + sizes - both)
+                near = np.zeros(both.shape, dtype=bool)
+                for i, shared in enumerate(both.astype(np.int32)):
+                    near[i] = (100 + percent) * shared.astype(np.int64) >= percent * (sizes[i] + sizes)
                 np.fill_diagonal(near, False)
                 if group.column("low")[0] != group.column("high")[0]:
                     near &= block[:, None] != block
