@@ -78,6 +78,21 @@ def test_return_regression_recovers_planted_target(model_rows):
     assert 1 - resid / total >= 0.9
 
 
+def test_return_regression_does_not_depend_on_partitioning(model_rows):
+    planted = model_rows.withColumn("target", 0.01 * F.col("z_rsi_14"))
+    first, second = (MO.fit_return_regression(planted.repartition(n)).toPandas()
+                     .sort_values(["instrument_id", "trade_date"]).forecast.to_numpy() for n in (3, 7))
+    assert np.allclose(first, second, rtol=0, atol=1e-12)
+
+
+def test_cross_validation_chooses_the_depth_that_a_rule_needs(model_rows):
+    planted = model_rows.withColumn(
+        "label", ((F.col("z_rsi_14") > 0) != (F.col("z_ret_1d") > 0.3)).cast("int"))
+    rows = {r.max_depth: r for r in MO.cross_validate_depth(planted, depths=(1, 3), folds=2).collect()}
+    assert rows[3].chosen and not rows[1].chosen and rows[3].mean_auc > rows[1].mean_auc
+    assert all(r.mean_auc == pytest.approx(np.mean(r.fold_aucs)) and len(r.fold_aucs) == 2 for r in rows.values())
+
+
 def test_folds_do_not_depend_on_partitioning(model_rows):
     a = MO.grouped_folds(model_rows.repartition(7)).select("instrument_id", "fold").distinct()
     b = MO.grouped_folds(model_rows.coalesce(1)).select("instrument_id", "fold").distinct()
@@ -110,3 +125,16 @@ def test_clusters_are_a_stable_point(spark):
     assert len(cents) == 5
     d = ((pdf[["a", "b", "c"]].to_numpy()[:, None, :] - cents.to_numpy()[None]) ** 2).sum(-1)
     assert (cents.index.to_numpy()[d.argmin(1)] == pdf.cluster.to_numpy()).all()
+
+
+def test_instruments_are_nearest_to_their_own_cluster(spark):
+    root = data_root("sf0.01")
+    prices = MO.PriceData(spark, root)
+    returns = prices.valid_returns()
+    points, cols = MO.kmeans_profiles(returns, MO.market_regression(MO.market_pairs(returns, prices.instruments)))
+    points = points.toPandas()
+    got = MO.instrument_clusters(spark, root).toPandas().merge(points, on="instrument_id")
+    assert len(got) == len(points) and set(got.cluster) == set(range(5))
+    x, centres = got[cols].to_numpy(), got.groupby("cluster")[cols].mean().to_numpy()
+    far = ((x[:, None, :] - centres) ** 2).sum(-1)
+    assert np.allclose(far[np.arange(len(got)), got.cluster], far.min(axis=1))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.evaluation import roc_points
-from tidemark.operators.learning import fit_pipeline, prob_and_class
+from tidemark.operators.learning import fit_pipeline, in_key_order, prob_and_class
 from tidemark.plans.analytics import market_pairs, market_regression
 from tidemark.plans.features import FeatureData
 from tidemark.plans.prices import PRICE_CTES, PriceData, direction
@@ -205,7 +205,7 @@ class ModelData:
 
 
 def train_and_score(rows: DataFrame, estimator, features: list[str]):
-    train = rows.where(F.col("split") == "train")
+    train = in_key_order(rows.where(F.col("split") == "train"), ["instrument_id", "trade_date"])
     test = rows.where(F.col("split") == "test")
     model = fit_pipeline(estimator, train, features)
     scored = prob_and_class(model.transform(test))
@@ -258,27 +258,33 @@ def kmeans_profiles(valid_returns: DataFrame, betas: DataFrame, min_returns: int
                    F.lit(0.0)).alias(c) for c in cols]), cols
 
 
-def stable_kmeans(points: DataFrame, cols: list[str], k: int = 5, seed: int = SEED,
-                  max_rounds: int = 50):
+def stable_kmeans(points: DataFrame, cols: list[str], k: int = 5, seed: int = SEED):
     """k-means from MLlib, then Lloyd rounds until every point is nearest to
-    the mean of its own cluster.  Returns (assignments, centres, wcss)."""
+    the mean of its own cluster.  A cluster that a round empties restarts at the
+    point farthest from its centre.  Every round lowers the sum of squares, so
+    the rounds end.  Returns (assignments, centres, wcss)."""
     model = fit_pipeline(KMeans(k=k, seed=seed, featuresCol="features",
                                 predictionCol="cluster"), points, cols)
     assigned = stage(model.transform(points).select("instrument_id", *cols,
                                                     F.col("cluster").cast("int")))
-    for _ in range(max_rounds):
+    while True:
         # k centres of a few coordinates each: model parameters, not data.
         centres = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-        dists = [F.struct(sum((F.col(x) - F.lit(float(c[x]))) ** 2 for x in cols).alias("d"),
-                          F.lit(int(c["cluster"])).alias("k")) for c in centres]
-        moved = stage(assigned.withColumn("new", F.least(*dists)["k"]))
-        changed = moved.where(F.col("new") != F.col("cluster")).limit(1).count()
-        if changed == 0:
+        square = {int(c["cluster"]): sum((F.col(x) - F.lit(float(c[x]))) ** 2 for x in cols) for c in centres}
+        own = F.coalesce(*[F.when(F.col("cluster") == n, d) for n, d in square.items()])
+        near = F.least(F.struct(own.alias("d"), F.col("cluster").alias("k")),
+                       *[F.struct(d.alias("d"), F.lit(n).alias("k")) for n, d in square.items()])
+        placed = stage(assigned.withColumn("own", own).withColumn("near", near))
+        lost = [n for n in range(k) if n not in square]
+        far = placed.where("own > 0").orderBy(F.desc("own"), "instrument_id").limit(len(lost)).collect() if lost else []
+        if far:
+            new = F.coalesce(*[F.when(F.col("instrument_id") == row["instrument_id"], n) for row, n in zip(far, lost)],
+                             F.col("cluster"))
+        elif placed.where("near.d < own").isEmpty():
             break
-        # A round that would leave a cluster without members is not applied.
-        if moved.select("new").distinct().count() < len(centres):
-            break
-        assigned = moved.select("instrument_id", *cols, F.col("new").alias("cluster"))
+        else:
+            new = F.when(F.col("near.d") < F.col("own"), F.col("near.k")).otherwise(F.col("cluster"))
+        assigned = placed.select("instrument_id", *cols, new.alias("cluster"))
     centres = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols])
     wcss = (assigned.join(centres.select("cluster", *[F.col(c).alias(f"c_{c}") for c in cols]),
                           "cluster")
@@ -441,7 +447,7 @@ def boosted_return_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_return_regression(rows: DataFrame) -> DataFrame:
-    train = rows.where(F.col("split") == "train")
+    train = in_key_order(rows.where(F.col("split") == "train"), ["instrument_id", "trade_date"])
     test = rows.where(F.col("split") == "test")
     model = fit_pipeline(GBTRegressor(labelCol="target", featuresCol="features", maxIter=40,
                                       maxDepth=4, seed=SEED), train, Z_FEATURES)
