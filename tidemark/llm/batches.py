@@ -14,18 +14,25 @@ def as_bytes(column: pa.Array) -> list[bytes | None]:
     return column.cast(kind).to_pylist()
 
 
-def groups_of(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
-    """Runs of rows with equal integer keys, over batches sorted by them."""
+def runs_of_groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Tables of whole groups, over batches sorted by integer keys, with the
+    row at which each group begins and the number of rows."""
     held: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
         values = np.stack([held.column(key).to_numpy() for key in keys])
         ends = np.flatnonzero((np.diff(values, axis=1) != 0).any(axis=0)) + 1
-        for begin, end in zip(np.append(0, ends[:-1]), ends):
-            yield held.slice(begin, end - begin)
         if len(ends):
             # The last group may go on in the next batch.
+            yield held.slice(0, ends[-1]), [0, *ends.tolist()]
             held = held.slice(ends[-1])
     if held is not None and len(held):
-        yield held
+        yield held, [0, len(held)]
+
+
+def groups_of(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
+    """Runs of rows with equal integer keys, over batches sorted by them."""
+    for table, bounds in runs_of_groups(batches, keys):
+        for begin, end in zip(bounds, bounds[1:]):
+            yield table.slice(begin, end - begin)

@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import groups_of
+from tidemark.llm.batches import runs_of_groups
 from tidemark.llm.components import connected_components, smallest_linked
 from tidemark.llm.hashing import mix
 from tidemark.session import stage
@@ -46,7 +47,7 @@ def hadamard(x: np.ndarray) -> np.ndarray:
 
 
 def shape_of_tables(rows: int, dims: int) -> tuple[int, int]:
-    """Hashes per bucket and number of tables, for so many vectors."""
+    """Hashes per bucket and number of tables, for so many vectors of a label."""
     axes = 2 << max(0, dims - 1).bit_length()
     hashes = max(1, math.ceil(math.log(max(2.0, rows / _BUCKET_ROWS)) / math.log(axes)))
     return hashes, math.ceil(math.log(_MISS) / math.log(1 - _AGREE ** hashes))
@@ -67,7 +68,9 @@ def buckets(vectors: np.ndarray, hashes: int, tables: int, seed: int = 1) -> np.
             for _ in range(3):
                 x = hadamard(x * rng.choice([-1.0, 1.0], width))
             both = np.concatenate([x, -x], axis=1)
-            best.append(np.argsort(-both, axis=1, kind="stable")[:, :2].astype(np.uint64))
+            first = both.argmax(axis=1)
+            both[np.arange(rows), first] = -np.inf
+            best.append(np.stack([first, both.argmax(axis=1)], axis=1).astype(np.uint64))
         for other in range(-1, hashes):
             key = np.full(rows, table + 1, dtype=np.uint64)
             for i, axes in enumerate(best):
@@ -76,20 +79,40 @@ def buckets(vectors: np.ndarray, hashes: int, tables: int, seed: int = 1) -> np.
     return np.stack(found, axis=1).view(np.int64)
 
 
-def _vectors(column: pa.Array, rows: np.ndarray) -> np.ndarray:
-    """Some vectors of equal length, scaled to length 1 in double precision."""
-    x = np.array(column.take(pa.array(rows)).to_pylist(), dtype=np.float64)
+def _matrix(column: pa.Array) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def _scaled(x: np.ndarray) -> np.ndarray:
+    """Vectors scaled to length 1 in double precision."""
+    x = x.astype(np.float64)
     x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _links(rows: dict, bucket: int, crossed: bool, least: float) -> dict | None:
+def _lists(x: np.ndarray) -> pa.ListArray:
+    """A list per row of a matrix."""
+    ends = np.arange(0, x.size + 1, x.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(x).ravel()))
+
+
+def _alike(bounds: list[int], sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of successive groups whose vectors have one length."""
+    own = sizes[bounds[:-1]]
+    cuts = [0, *(np.flatnonzero(np.diff(own)) + 1).tolist(), len(own)]
+    return zip(cuts, cuts[1:])
+
+
+def _links(rows: dict[str, np.ndarray], x: np.ndarray, least: float) -> dict | None:
     """Links within a block or between two: for each vector how many others it
     links with here and in no earlier bucket, and its part's smallest id."""
-    x, n = rows["vector"], len(rows["id"])
     near = x @ x.T >= least
-    np.fill_diagonal(near, False)
-    if crossed:
+    n, bucket = len(x), rows["bucket"][0]
+    near.flat[::n + 1] = False
+    if not near.any():
+        return None
+    if rows["low"][0] != rows["high"][0]:
         near &= rows["block"][:, None] != rows["block"]
     one, two = np.nonzero(near)
     if not len(one):
@@ -125,20 +148,22 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
     distinct = stage(rows.where(valid & F.col("id").isNotNull()).groupBy("label", "vector")
                      .agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     dims = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
-    hashes, tables = shape_of_tables(distinct.count(), dims)
+    # Labels have buckets of their own, so the largest one decides.
+    most = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    hashes, tables = shape_of_tables(most, dims)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.array([len(v) for v in batch.column("vector")])
+            sizes = pc.list_value_length(batch.column("vector")).to_numpy()
             for size in np.unique(sizes):
                 own = np.flatnonzero(sizes == size)
-                found = buckets(_vectors(batch.column("vector"), own), hashes, tables)
+                found = buckets(_scaled(_matrix(batch.column("vector").take(pa.array(own)))), hashes, tables)
                 # Labels and lengths have buckets of their own.
                 key = batch.column("key").take(pa.array(own)).to_numpy().view(np.uint64)
                 found = mix(found.view(np.uint64) + mix(key + np.uint64(size))[:, None]).view(np.int64)
                 part = batch.take(pa.array(own))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("copies"), part.column("vector"), pa.array(list(found))],
+                    [part.column("id"), part.column("copies"), part.column("vector"), _lists(found)],
                     names=["id", "copies", "vector", "buckets"])
 
     kind = distinct.schema["vector"].dataType.simpleString()
@@ -154,15 +179,20 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
              .select("bucket", "low", "high", "block", "id", "copies", "vector", "buckets"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups_of(batches, ("bucket", "low", "high")):
-            if len(group) > 1:
-                rows = {c: group.column(c).to_numpy() for c in ("id", "copies", "block")}
-                rows["vector"] = _vectors(group.column("vector").combine_chunks(), np.arange(len(group)))
-                rows["buckets"] = np.array(group.column("buckets").to_pylist(), dtype=np.int64)
-                bucket, low, high = (group.column(c)[0].as_py() for c in ("bucket", "low", "high"))
-                links = _links(rows, bucket, low != high, least)
-                if links:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, links.values())), names=list(links))
+        # Most groups are tiny, so columns are unpacked for many at once.
+        for table, bounds in runs_of_groups(batches, ("bucket", "low", "high")):
+            columns = {c: table.column(c).to_numpy() for c in ("bucket", "low", "high", "block", "id", "copies")}
+            columns["buckets"] = _matrix(table.column("buckets").combine_chunks())
+            lists = table.column("vector").combine_chunks()
+            sizes = pc.list_value_length(lists).to_numpy()
+            for at, until in _alike(bounds, sizes):
+                first = bounds[at]
+                x = _scaled(_matrix(lists.slice(first, bounds[until] - first)))
+                for begin, end in zip(bounds[at:until], bounds[at + 1:until + 1]):
+                    if end - begin > 1:
+                        links = _links({c: v[begin:end] for c, v in columns.items()}, x[begin - first:end - first], least)
+                        if links:
+                            yield pa.RecordBatch.from_arrays(list(map(pa.array, links.values())), names=list(links))
 
     n = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = stage(pairs.repartition(n, "bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "id")
