@@ -136,9 +136,15 @@ def train(texts: list[bytes], labels: list[str], dims: int = 16, epochs: int = 6
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Train on at most ``sample_rows`` labelled documents, chosen by the hash
-    of their ids."""
-    rows = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-            .select(F.xxhash64(F.col(id_col), F.lit(5)).alias("order"), F.col(id_col).cast("string").alias("id"),
+    of their ids.
+
+    The hash also narrows the candidates to about twice as many, so what tasks
+    send does not grow with the number of documents."""
+    order = F.xxhash64(F.col(id_col), F.lit(5))
+    labelled = F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")
+    share = min(1.0, 2 * sample_rows / max(1, docs.where(labelled).count()))
+    rows = (docs.where((F.pmod(order, F.lit(1 << 40)) < int(share * (1 << 40))) & labelled)
+            .select(order.alias("order"), F.col(id_col).cast("string").alias("id"),
                     F.substring(F.col(text_col), 1, SAMPLE_BYTES).alias("text"), F.col(lang_col).alias("lang"))
             .orderBy("order", "id").limit(sample_rows).collect())
     return train([r["text"].encode() for r in rows], [r["lang"] for r in rows])
