@@ -82,23 +82,26 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson and Spearman (average ranks) for every ordered pair, each on
     the rows where both values are present; long form.
 
-    Rows are stacked once per unordered pair and staged; both sides of every
-    off-diagonal pair are ranked in one pass and the rank table is joined
-    back by value.  On the diagonal the ranks of a column against themselves
-    correlate exactly 1 when the column varies (NULL otherwise), so no ranks
-    are needed there.
+    The columns are staged once.  Both sides of every off-diagonal pair are
+    ranked in one pass and the rank table is joined back by value.  On the
+    diagonal the ranks of a column against themselves correlate exactly 1 when
+    the column varies (NULL otherwise), so one aggregation of the columns as
+    they are is enough there.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
-                 F.col(a).cast("double").alias("xv"), F.col(b).cast("double").alias("yv"))
-        for a, b in pairs])))
-    long = stage(long.where(F.col("xv").isNotNull() & F.col("yv").isNotNull()
-                            & ~F.isnan("xv") & ~F.isnan("yv")))
-    diagonal = (long.where(F.col("x") == F.col("y")).groupBy("x", "y").agg(
-        F.count(F.lit(1)).alias("n"), pearson("xv", "yv").alias("pearson"),
-        F.when(F.stddev_samp("xv") > 0, F.lit(1.0)).alias("spearman")))
-    off = long.where(F.col("x") != F.col("y"))
+    wide = stage(df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c)
+                             for c in columns]))
+    diagonal = wide.agg(F.array(*[
+        F.struct(F.lit(c).alias("x"), F.lit(c).alias("y"), F.count(c).alias("n"),
+                 pearson(c, c).alias("pearson"),
+                 F.when(F.stddev_samp(c) > 0, F.lit(1.0)).alias("spearman"))
+        for c in columns]).alias("cells")).select(F.inline("cells")).where("n > 0")
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    if not pairs:
+        return diagonal
+    off = wide.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(a).alias("xv"),
+                 F.col(b).alias("yv"))
+        for a, b in pairs]))).where(F.col("xv").isNotNull() & F.col("yv").isNotNull())
     sides = (off.select("x", "y", F.lit("x").alias("side"), F.col("xv").alias("v"))
              .unionByName(off.select("x", "y", F.lit("y").alias("side"),
                                      F.col("yv").alias("v"))))

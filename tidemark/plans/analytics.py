@@ -156,7 +156,7 @@ FEATURE_CORRELATION_COLUMNS = ["ret_1d", "rsi_14", "macd_hist", "volume_rel"]
 def feature_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson and Spearman correlations between the daily features."""
     d = FeatureData(spark, root)
-    vol = volume_average(d.prices.bars()).select(
+    vol = volume_average(d.bars()).select(
         "instrument_id", "trade_date", F.col("rel_volume").alias("volume_rel"))
     rows = d.features().join(vol, ["instrument_id", "trade_date"], "left")
     return correlation_matrix(rows, FEATURE_CORRELATION_COLUMNS)

@@ -199,20 +199,28 @@ def chart_rows(features: DataFrame, symbols: Sequence[str], date_from=None,
 class FeatureData:
     def __init__(self, spark: SparkSession, root: str):
         self.prices = PriceData(spark, root)
-        self._features = None
+        self._bars = self._features = None
+
+    def bars(self) -> DataFrame:
+        """The clean bars, staged once: windows, the recursive indicators and
+        the returns each read them."""
+        if self._bars is None:
+            self._bars = stage(self.prices.bars())
+        return self._bars
 
     def features(self, bars: DataFrame | None = None) -> DataFrame:
-        """The feature table, for all clean bars or for the given ones.  The
-        bars are staged once: windows, the recursive indicators and the
-        returns each read them."""
+        """The feature table, for all clean bars or for the given ones, which
+        hold whole histories of their instruments."""
         if bars is not None:
-            return daily_features(bars, self.prices.returns(), self.prices.instruments)
+            return self._features_of(stage(bars))
         if self._features is None:
-            staged = stage(self.prices.bars())
-            returns = simple_returns(adjusted_closes(staged, self.prices.actions()))
-            self._features = daily_features(staged, returns, self.prices.instruments)
+            self._features = self._features_of(self.bars())
         return self._features
 
+    def _features_of(self, bars: DataFrame) -> DataFrame:
+        returns = simple_returns(adjusted_closes(bars, self.prices.actions()))
+        return daily_features(bars, returns, self.prices.instruments)
+
 
 # ---------------------------------------------------------------- jobs
 

@@ -20,6 +20,7 @@ from tidemark.functions.time import seconds_between, utc_date, utc_floor
 from tidemark.operators.bars import ohlcv_aggregates
 from tidemark.operators.dedup import distinct_by, latest_per_key
 from tidemark.plans.prices import PRICE_CTES, PriceData
+from tidemark.session import stage
 from tidemark.sources.tables import MarketTables
 
 # First and last session day of the trade window.
@@ -296,27 +297,31 @@ def turnover_by_dimension(usd_trades: DataFrame,
                           dimensions=BREAKDOWN_DIMENSIONS) -> DataFrame:
     """Turnover per category of every dimension, from one scan.
 
-    Each trade is expanded into one (dimension, category) row per dimension;
-    partial aggregation on the map side shrinks that to one row per
-    category before the shuffle.
+    Trades are summed by all dimensions at once, and only those few sums are
+    expanded into one (dimension, category) row per dimension.
     """
+    cells = usd_trades.groupBy(*dimensions).agg(F.count(F.lit(1)).alias("trades"),
+                                                F.sum("notional_usd").alias("notional_usd"))
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"),
                                F.coalesce(F.col(d), F.lit("unknown")).alias("category"))
                       for d in dimensions])
-    return (usd_trades.select(F.inline(pairs), "notional_usd")
+    return (cells.select(F.inline(pairs), "trades", "notional_usd")
             .groupBy("dimension", "category")
-            .agg(F.count(F.lit(1)).alias("trades"),
-                 F.sum("notional_usd").alias("notional_usd")))
+            .agg(F.sum("trades").alias("trades"), F.sum("notional_usd").alias("notional_usd")))
 
 
 def condition_counts(trades: DataFrame) -> DataFrame:
-    """Trades carrying each condition; plain trades count as 'regular'."""
-    distinct = distinct_trades(trades).select("trade_id", "conditions")
-    total = distinct.agg(F.count(F.lit(1))).scalar()
+    """Trades carrying each condition; plain trades count as 'regular'.
+
+    Trades are counted per combination of conditions in one pass; the total
+    and the single conditions come from those few counts."""
     conds = F.when(F.size(F.coalesce("conditions", F.array())) > 0,
                    F.array_distinct("conditions")).otherwise(F.array(F.lit("regular")))
-    return (distinct.select(F.explode(conds).alias("condition"))
-            .groupBy("condition").agg(F.count(F.lit(1)).alias("trades"))
+    sets = stage(distinct_trades(trades).groupBy(conds.alias("conditions"))
+                 .agg(F.count(F.lit(1)).alias("trades")))
+    total = sets.agg(F.sum("trades")).scalar()
+    return (sets.select(F.explode("conditions").alias("condition"), "trades")
+            .groupBy("condition").agg(F.sum("trades").alias("trades"))
             .select("condition", "trades", (F.col("trades") / total).alias("share")))
 
 
@@ -362,9 +367,9 @@ def hourly_counts(trades: DataFrame, instruments: DataFrame,
                   calendar: DataFrame) -> DataFrame:
     """Trades and volume per instrument and session hour, zero hours kept."""
     valid = valid_trades(trades).withColumn("hour_start", utc_floor("exec_ts", 3600))
-    counts = valid.groupBy("instrument_id", "hour_start").agg(
-        F.count(F.lit(1)).alias("trades"), F.sum("quantity").alias("volume"))
-    active = (valid.select("instrument_id").distinct()
+    counts = stage(valid.groupBy("instrument_id", "hour_start").agg(
+        F.count(F.lit(1)).alias("trades"), F.sum("quantity").alias("volume")))
+    active = (counts.select("instrument_id").distinct()
               .join(instruments.select("instrument_id", "exchange"), "instrument_id"))
     grid = active.join(session_hours(calendar), "exchange")
     return (grid.join(counts, ["instrument_id", "hour_start"], "left")
