@@ -13,6 +13,9 @@ Each module holds one operator with its own interface, and a thin job of
 * ``packing``     -- first-fit decreasing packing of token sequences.
 * ``vector_join`` -- near-duplicate embeddings by cross-polytope hashing.
 * ``rules``       -- short-circuit cascade of text quality rules.
+* ``manifest``    -- Merkle tree over all rows, with a proof for each.
+* ``nearest``     -- nearest neighbours by an inverted multi-index.
+* ``spelling``    -- spelling variants by a bit-sliced position index.
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return.
