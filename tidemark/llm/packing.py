@@ -29,8 +29,14 @@ SEPARATOR = 1
 #: Tokens after which a group is packed.
 GROUP_TOKENS = 1 << 22
 
-_CACHED_WORDS, _CACHED_BYTES = 300_000, 48
-_TEXTS_AT_ONCE = 256
+#: Words whose ids are kept, and their most bytes.
+_CACHED_WORDS, _CACHED_BYTES = 500_000, 48
+_TEXTS_AT_ONCE = 512
+
+_PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+#: A character that stands between words encoded together.
+_MARK = b"\x01"
 
 
 class WordEncoder:
@@ -38,7 +44,9 @@ class WordEncoder:
 
     The tokenizers in question drop white space and never join what it
     separates, so a text's ids are those of its words in turn.  Words repeat,
-    and their ids are kept."""
+    and their ids are kept: when there are too many, those go that were not used
+    since the last time.  New words are encoded many at a time, with a mark
+    between them whose id shows where each one ends."""
 
     _loaded: tuple[str, WordEncoder] | None = None
 
@@ -47,7 +55,11 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.mark = self.tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
+        one, dot, both = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("aa", "..", "aa.."))
+        self.parts = one + dot == both
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     @classmethod
     def load(cls, vocabulary: str) -> WordEncoder:
@@ -56,15 +68,37 @@ class WordEncoder:
             cls._loaded = vocabulary, cls(vocabulary)
         return cls._loaded[1]
 
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4") for e in found]
+
+    def _learn(self, words: list[bytes]) -> None:
+        # A word with the mark in it, or a vocabulary that splits the mark, would mislead.
+        alone = [w for w in words if len(self.mark) != 1 or _MARK in w]
+        words = [w for w in words if _MARK not in w] if len(self.mark) == 1 else []
+        self.known.update((word, ids.tobytes()) for word, ids in zip(alone, self._encode(alone)))
+        runs = [words[at:at + 512] for at in range(0, len(words), 512)]
+        for run, ids in zip(runs, self._encode([(b" " + _MARK + b" ").join(run) for run in runs])):
+            ends = (4 * np.flatnonzero(ids == self.mark[0])).tolist()
+            data = ids.tobytes()
+            self.known.update((word, data[a:b]) for word, a, b in
+                              zip(run, [0, *(end + 4 for end in ends)], [*ends, len(data)], strict=True))
+
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         split = [(text or b"").split() for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > _CACHED_WORDS:
-            self.known.clear()
-            new = list(set().union(*split))
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                 add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(new, found))
+        if len(self.known) > _CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        new = set().union(*split).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in again)
+        new = list(new.difference(again))
+        if self.parts:
+            # Words often differ only in the punctuation that ends them.
+            cores = [word.rstrip(_PUNCTUATION) for word in new]
+            self._learn(list(set(cores).union(word[len(core):] for word, core in zip(new, cores)).difference(self.known)))
+            self.known.update([(word, self.known[core] + self.known[word[len(core):]]) for word, core in zip(new, cores)])
+        else:
+            self._learn(new)
         out = [b"".join([self.known[word] for word in words]) for words in split]
         for word in new:
             if len(word) > _CACHED_BYTES:
