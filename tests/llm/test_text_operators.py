@@ -112,19 +112,28 @@ def test_first_fit_decreasing_takes_the_first_bin_with_room():
     assert {i: (bins[i], offsets[i]) for i in range(60)} == expected
 
 
-def test_archives_round_trip(spark, tmp_path):
+def test_archives_round_trip(spark, tmp_path, monkeypatch):
+    # Small archives, so that streams and normalised ones are closed in between.
+    monkeypatch.setattr(warc, "STREAM_BYTES", 3000)
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 500)
     html = ["<p>" + "x" * 200, None, "short", "short", "<p>" + "x" * 200, "é\r\n\r\nWARC/1.1\r\n\r\n" * 20, "<p>" + "x" * 200]
-    urls = ["http://a/", None, "http://b/\r\nX: y", "http://c/ d", "http://e/", "http://f/", "http://g/"]
-    pages = spark.createDataFrame(list(zip(range(1, 8), urls, html)), "page_id long, url string, html string")
+    html += ["y" * 300_000, prose(random.Random(1), 40_000)]
+    urls = ["http://a/", None, "http://b/\r\nX: y", "http://c/ d", "http://e/", "http://f/", "http://g/", "http://h/", "http://i/"]
+    pages = spark.createDataFrame([(*row, "x", 1) for row in zip(range(1, 10), urls, html)],
+                                  "page_id long, url string, html string, digest string, id int").coalesce(2)
     warc.write_streams(warc.archive_records(pages), f"{tmp_path}/streams")
-    warc.normalise_archives(spark, f"{tmp_path}/streams", str(tmp_path))
-    got = {r["record_id"]: r for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    warc.normalise_archives(spark, f"{tmp_path}/streams", f"{tmp_path}/new")
+    got = {r["record_id"]: r for r in warc.read_archives(spark, f"{tmp_path}/new").collect()}
     for i, text in enumerate(html, 1):
         data, r = (text or "").encode(), got[f"<urn:page:{i}>"]
         assert (r["payload_bytes"], r["payload_digest"]) == (len(data), hashlib.sha256(data).hexdigest())
         assert (r["type"], r["refers_to"]) == (("revisit", "<urn:page:1>") if i in (5, 7) else ("response", None))
         assert r["payload"] == (None if i in (5, 7) else data)
-    for file in tmp_path.glob("archives/*/part-*"):
+    index = warc.read_index(spark, f"{tmp_path}/new")
+    assert index.count() == 9 and index.select("archive").distinct().count() > 2
+    some = warc.read_archives(spark, f"{tmp_path}/new", index.where("uri like 'http://_/'"))
+    assert {r["record_id"]: r for r in some.collect()} == {k: r for k, r in got.items() if r["uri"] and len(r["uri"]) == 9}
+    for file in tmp_path.glob("new/kind=records/*/part-*"):
         data, members = file.read_bytes(), 0
         while data:
             engine = zlib.decompressobj(31)
@@ -133,6 +142,11 @@ def test_archives_round_trip(spark, tmp_path):
         assert members >= 2
 
 
+def test_no_pages_give_no_records(spark, tmp_path):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert warc.archive_pages(spark, str(tmp_path)).count() == 0
+
+
 def test_urls_are_judged_like_by_brute_force(spark):
     listed = [("org", "/", "allow"), ("b.org", "/x", "block"), ("com", "/f/", "block"), ("com", "/f/g", "allow")]
     urls = [None, "", "org/", "http://org", "http://ORG/", "x://a.b.org/x?/y", "x://a.b.org/y", "x://ab.org/x",

@@ -58,6 +58,9 @@ class WordEncoder:
         self.mark = self.tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
         one, dot, both = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("aa", "..", "aa.."))
         self.parts = one + dot == both
+        # What ends a special token is not cut off.
+        ends = {token.content[-1] for token in self.tokenizer.get_added_tokens_decoder().values()}
+        self.ending = bytes(c for c in _PUNCTUATION if chr(c) not in ends)
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -94,7 +97,7 @@ class WordEncoder:
         new = list(new.difference(again))
         if self.parts:
             # Words often differ only in the punctuation that ends them.
-            cores = [word.rstrip(_PUNCTUATION) for word in new]
+            cores = [core if core[-1:].isalnum() else word for word in new for core in [word.rstrip(self.ending)]]
             self._learn(list(set(cores).union(word[len(core):] for word, core in zip(new, cores)).difference(self.known)))
             self.known.update([(word, self.known[core] + self.known[word[len(core):]]) for word, core in zip(new, cores)])
         else:

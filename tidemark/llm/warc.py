@@ -3,7 +3,7 @@
 An archive compressed as one gzip stream has to be inflated from its start to
 reach any record.  The normaliser inflates such a stream once, writes every
 record as a gzip member of its own, and records where each member lies in an
-index table beside the archives.  A reader then inflates only the records it
+index file beside the archive.  A reader then inflates only the records it
 wants.
 
 All files go through Spark's writers and readers, so they can lie in any store
@@ -12,24 +12,27 @@ that Spark reaches, and a lost task leaves none behind.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import as_bytes
 from tidemark.session import run_folder, stage
 
 #: Payloads under this size are stored again rather than referred to.
 SMALL_PAYLOAD = 100
 
-#: Compressed size at which a normalised archive is closed.
-ARCHIVE_BYTES = 32 << 20
+#: Size at which an archive is closed: of the records in a stream, and of the
+#: compressed members in a normalised one.
+STREAM_BYTES, ARCHIVE_BYTES = 64 << 20, 32 << 20
 
-_RECORDS_PER_STREAM = 20_000
-_READ = 1 << 20
+_READ = 1 << 16
 _END = "\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: An empty gzip member.  It ends each archive, as block-compressed files do.
@@ -76,20 +79,45 @@ def archive_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", id_col
     return rows.select(record.alias("record"))
 
 
+def _write_files(files: DataFrame, path: str) -> None:
+    """Write each row's ``body`` as a file of its own, in folders named by the
+    other columns."""
+    folders = [name for name in files.columns if name != "body"]
+    # The text writer leaves bytes as they are and ends each row with the separator.
+    (files.select(*folders, F.col("body").cast("string")).write.partitionBy(*folders)
+     .option("encoding", "ISO-8859-1").option("lineSep", _LAST_MEMBER.decode("latin-1")).text(path))
+
+
 def write_streams(records: DataFrame, path: str) -> None:
     """Write records as archives of one gzip stream each, as a crawler that
     compresses whole files leaves them."""
-    # The writer ends each row with the separator, which is half of what ends a record.
-    body = F.expr("substr(record, 1, length(record) - 2)")
-    (records.select(body.alias("value")).write.option("compression", "gzip").option("lineSep", _END)
-     .option("maxRecordsPerFile", _RECORDS_PER_STREAM).text(path))
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, number, size, engine, body = TaskContext.get().partitionId(), 0, 0, None, []
+
+        def closed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([f"{task:05d}-{number:05d}"]), pa.array(
+                [b"".join([*body, engine.flush()])], pa.binary())], names=["archive", "body"])
+
+        for batch in batches:
+            for record in as_bytes(batch.column(0)):
+                engine = engine or zlib.compressobj(5, zlib.DEFLATED, 31)
+                body.append(engine.compress(record))
+                size += len(record)
+                if size >= STREAM_BYTES:
+                    yield closed()
+                    number, size, engine, body = number + 1, 0, None, []
+        if engine:
+            yield closed()
+
+    _write_files(records.select("record").mapInArrow(compress, "archive string, body binary")
+                 .select(F.lit("stream").alias("kind"), "archive", "body"), path)
 
 
-def _inflate(data: bytes) -> Iterator[bytes]:
+def _inflate(data: pa.Buffer) -> Iterator[bytes]:
     """The content of a gzip file piece by piece, over all its members."""
     engine = zlib.decompressobj(31)
-    for at in range(0, len(data), _READ):
-        piece = data[at:at + _READ]
+    for at in range(0, data.size, _READ):
+        piece = data[at:at + _READ].to_pybytes()
         while piece:
             yield engine.decompress(piece)
             piece = engine.unused_data
@@ -123,31 +151,38 @@ def split_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], byt
         raise ValueError("an archive ends in the middle of a record")
 
 
+def _archives(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Name and content of every file of a kind under ``path``."""
+    files = spark.read.format("binaryFile").load(path)
+    if "kind" not in files.columns:  # there are none
+        files = files.withColumn("kind", F.lit(kind)).withColumn("archive", F.lit(""))
+    return files.where(F.col("kind") == kind).select(F.col("archive").cast("string"), "content")
+
+
 def normalise_archives(spark: SparkSession, source: str, path: str) -> None:
     """Rewrite all archives under ``source`` with a gzip member per record.
 
-    ``path`` gets two folders.  ``archives`` has one file in a folder per
-    archive; ``index`` is a table of ``archive``, ``offset``, ``length``,
-    ``record_id``, ``type`` and ``uri``.  An archive is read whole, so it has
-    to fit in a task's memory; what it becomes is closed at ``ARCHIVE_BYTES``.
+    ``source`` has them in folders ``kind=stream/archive=NAME``.  ``path`` gets
+    the normalised ones in ``kind=records`` and beside them, in ``kind=index``,
+    a file for each that says where its members lie.  An archive comes to its
+    task whole but is inflated piece by piece; what it becomes is closed at
+    ``ARCHIVE_BYTES``.
     """
-    entry = pa.struct([("offset", pa.int64()), ("length", pa.int64()), ("record_id", pa.string()),
-                       ("type", pa.string()), ("uri", pa.string())])
-
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def closed() -> pa.RecordBatch:
+            lines = zlib.compress("".join(entries).encode(), 5, 31)
             return pa.RecordBatch.from_arrays(
-                [pa.array([f"{name}-{number:05d}"]), pa.array([bytes(body)], pa.binary()),
-                 pa.array([entries], pa.list_(entry))], names=["archive", "body", "entries"])
+                [pa.array(["records", "index"]), pa.array([f"{name}-{number:05d}"] * 2), pa.array([bytes(body), lines], pa.binary())],
+                names=["kind", "archive", "body"])
 
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 number, body, entries = 0, bytearray(), []
-                for head, record in split_records(_inflate(content.as_py())):
-                    engine = zlib.compressobj(5, zlib.DEFLATED, 31)
-                    member = engine.compress(record) + engine.flush()
-                    entries.append({"offset": len(body), "length": len(member), "record_id": head.get("warc-record-id"),
-                                    "type": head.get("warc-type"), "uri": head.get("warc-target-uri")})
+                for head, record in split_records(_inflate(content.as_buffer())):
+                    member = zlib.compress(record, 5, 31)
+                    entries.append(json.dumps({
+                        "offset": len(body), "length": len(member), "record_id": head.get("warc-record-id"),
+                        "type": head.get("warc-type"), "uri": head.get("warc-target-uri")}) + "\n")
                     body += member
                     if len(body) >= ARCHIVE_BYTES:
                         yield closed()
@@ -155,56 +190,67 @@ def normalise_archives(spark: SparkSession, source: str, path: str) -> None:
                 if entries:
                     yield closed()
 
-    name = F.regexp_extract("path", r"([^/]+?)(\.txt|\.warc)?(\.gz)?$", 1)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
-    done = stage(files.select(name.alias("name"), "content").mapInArrow(
-        rewrite, "archive string, body binary, entries array<struct<offset: long, length: long, "
-                 "record_id: string, type: string, uri: string>>"))
-    (done.select("archive", F.col("body").cast("string").alias("value")).write.partitionBy("archive")
-     .option("encoding", "ISO-8859-1").option("lineSep", _LAST_MEMBER.decode("latin-1")).text(f"{path}/archives"))
-    done.select("archive", F.inline("entries")).write.parquet(f"{path}/index")
+    _write_files(_archives(spark, source, "stream").mapInArrow(rewrite, "kind string, archive string, body binary"), path)
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """Where each record of the normalised archives lies: ``archive``,
+    ``offset``, ``length``, ``record_id``, ``type`` and ``uri``."""
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                entries = b"".join(_inflate(content.as_buffer())).decode().splitlines()
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(entries)), pa.array(entries)], names=["archive", "entry"])
+
+    entry = F.from_json("entry", "offset long, length long, record_id string, type string, uri string")
+    return (_archives(spark, path, "index").mapInArrow(lines, "archive string, entry string")
+            .select("archive", entry.alias("entry")).select("archive", "entry.*"))
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Read the records that the index of normalised archives names.
+def read_archives(spark: SparkSession, path: str, places: DataFrame | None = None) -> DataFrame:
+    """Read the records of normalised archives: all of them, or those at
+    ``places``, rows of the index, for which nothing else is inflated.
 
     The result has ``record_id``, ``type``, ``uri``, ``refers_to``, the
     ``payload`` (null for revisits), and ``payload_bytes`` and
     ``payload_digest`` of the full payload.
     """
-    names = ("record_id", "type", "uri", "refers_to", "payload", "payload_bytes", "payload_digest")
+    whole = places is None
+
+    def chosen(content: pa.Buffer, entries: list[dict]) -> Iterator[bytes]:
+        for entry in entries:
+            yield zlib.decompress(content[entry["offset"]:entry["offset"] + entry["length"]], 31)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content, places in zip(batch.column(0), batch.column(1)):
-                content, rows, held = content.as_py(), [], 0
-                for place in places.as_py():
-                    data = zlib.decompress(content[place["offset"]:place["offset"] + place["length"]], 31)
+            for i, content in enumerate(batch.column("content")):
+                content, rows, held = content.as_buffer(), [], 0
+                pieces = _inflate(content) if whole else chosen(content, batch.column("entries")[i].as_py())
+                for head, data in split_records(pieces):
                     at = data.index(b"\r\n\r\n") + 4
-                    head = _headers(data[:at])
-                    body = at + data[at:].index(b"\r\n\r\n") + 4
+                    body = data.index(b"\r\n\r\n", at) + 4
                     payload = None if head["warc-type"] == "revisit" else data[body:-4]
                     rows.append((head["warc-record-id"], head["warc-type"], head.get("warc-target-uri"),
                                  head.get("warc-refers-to"), payload, int(_headers(data[at:body])["content-length"]),
                                  head["warc-payload-digest"].removeprefix("sha256:")))
                     held += len(data)
-                    if held > 8 * _READ:
+                    if held > 8 << 20:
                         yield batch_of(rows)
                         rows, held = [], 0
                 if rows:
                     yield batch_of(rows)
 
+    names = ("record_id", "type", "uri", "refers_to", "payload", "payload_bytes", "payload_digest")
+
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         kinds = [pa.string()] * 4 + [pa.binary(), pa.int64(), pa.string()]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=list(names))
 
-    places = (spark.read.parquet(f"{path}/index").groupBy("archive")
-              .agg(F.collect_list(F.struct("offset", "length")).alias("places")))
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{path}/archives")
-             .select(F.regexp_extract("path", "archive=([^/]+)/", 1).alias("archive"), "content"))
-    return (files.join(places, "archive").select("content", "places")
-            .mapInArrow(read, "record_id string, type string, uri string, refers_to string, payload binary, "
-                              "payload_bytes long, payload_digest string"))
+    files = _archives(spark, path, "records")
+    if places is not None:
+        files = files.join(places.groupBy("archive").agg(F.collect_list(F.struct("offset", "length")).alias("entries")), "archive")
+    return files.mapInArrow(read, "record_id string, type string, uri string, refers_to string, payload binary, "
+                                  "payload_bytes long, payload_digest string")
 
 
 def _page_id(urn: Column, kind: str) -> Column:
@@ -212,14 +258,15 @@ def _page_id(urn: Column, kind: str) -> Column:
 
 
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive all pages, normalise the archives and read them back.
+    """Archive all pages, normalise the archives and read them back.  Pages that
+    share an id are archived each for itself, and no pages give no rows.
 
     Payload sizes and digests of responses are taken from the payloads that
     were read, those of revisits from their headers."""
     path = run_folder(spark, "archives")
     write_streams(archive_records(spark.read.parquet(f"{root}/pages.parquet")), f"{path}/streams")
-    normalise_archives(spark, f"{path}/streams", path)
-    return read_archives(spark, path).select(
+    normalise_archives(spark, f"{path}/streams", f"{path}/normalised")
+    return read_archives(spark, f"{path}/normalised").select(
         _page_id(F.col("record_id"), "long").alias("page_id"),
         F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
         F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
