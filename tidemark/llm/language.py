@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import as_bytes
 
-#: Most labelled documents that training uses, and most characters of each; scoring
-#: reads whole texts.
-SAMPLE_ROWS, SAMPLE_BYTES = 3000, 1000
+#: Most labelled documents that training uses.  Each is read whole and sent as
+#: its subword counts, of which it has at most ``TABLE_ROWS``.
+SAMPLE_ROWS = 2000
 
 SUBWORDS = (3, 4, 5)
 TABLE_ROWS = 1 << 15
 _PIECE = 1 << 19
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[A-Za-z]")
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -56,6 +56,21 @@ def _lower(text: bytes) -> bytes:
     return b" " + text.decode("utf-8", "replace").lower().encode() + b" "
 
 
+def _has_letter(text: str) -> bool:
+    return bool(_LETTER.search(text)) or any(map(str.isalpha, text))
+
+
+def count_subwords(text: bytes) -> np.ndarray:
+    """How often each row of the table occurs in the whole text."""
+    data = _lower(text)
+    counts = np.zeros(TABLE_ROWS, dtype=np.int64)
+    for at in range(0, len(data), _PIECE):
+        # Pieces overlap, so that subwords across a cut count once.
+        piece = data[at:at + _PIECE + max(SUBWORDS) - 1]
+        counts += np.bincount(_subwords(piece, _PIECE), minlength=TABLE_ROWS)
+    return counts
+
+
 @dataclass
 class LanguageModel:
     """``weights`` has a row per subword hash and a column per language;
@@ -69,12 +84,7 @@ class LanguageModel:
     accept: float = 0.0
 
     def logits(self, text: bytes) -> np.ndarray:
-        data = _lower(text)
-        counts = np.zeros(TABLE_ROWS, dtype=np.int64)
-        for at in range(0, len(data), _PIECE):
-            # Pieces overlap, so that subwords across a cut count once.
-            piece = data[at:at + _PIECE + max(SUBWORDS) - 1]
-            counts += np.bincount(_subwords(piece, _PIECE), minlength=TABLE_ROWS)
+        counts = count_subwords(text)
         return counts @ self.weights / max(counts.sum(), 1) + self.bias
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
@@ -83,20 +93,17 @@ class LanguageModel:
         return z / z.sum(axis=-1, keepdims=True)
 
 
-def train(texts: list[bytes], labels: list[str], dims: int = 16, epochs: int = 6,
+def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dims: int = 16, epochs: int = 6,
           rate: float = 20.0, seed: int = 3) -> LanguageModel:
-    """Fit table, layer and calibration; every fifth text is kept for the
-    calibration alone."""
+    """Fit table, layer and calibration to texts given as table rows and the
+    share of each; every fifth text is kept for the calibration alone.  Without
+    texts the model has no languages."""
     languages = sorted(set(labels))
     if not languages:
-        raise ValueError("no labelled documents to learn languages from")
+        return LanguageModel([], np.zeros((TABLE_ROWS, 0)), np.zeros(0))
     rng = np.random.default_rng(seed)
-    bags = []
-    for text in texts:
-        rows, counts = np.unique(_subwords(_lower(text)), return_counts=True)
-        bags.append((rows, counts / max(counts.sum(), 1)))
     target = np.array([languages.index(label) for label in labels])
-    held = np.arange(len(texts)) % 5 == 4 if len(texts) >= 50 else np.zeros(len(texts), dtype=bool)
+    held = np.arange(len(bags)) % 5 == 4 if len(bags) >= 50 else np.zeros(len(bags), dtype=bool)
     table = rng.normal(0, 0.1, (TABLE_ROWS, dims))
     layer, bias = rng.normal(0, 0.1, (dims, len(languages))), np.zeros(len(languages))
     used = np.flatnonzero(~held)
@@ -117,7 +124,7 @@ def train(texts: list[bytes], labels: list[str], dims: int = 16, epochs: int = 6
             table[rows] -= step * np.outer(shares, back)
     model = LanguageModel(languages, table @ layer, bias)
     if held.any():
-        z = np.array([model.logits(texts[i]) for i in np.flatnonzero(held)])
+        z = np.array([bags[i][1] @ model.weights[bags[i][0]] + model.bias for i in np.flatnonzero(held)])
         right = target[held]
 
         def loss(temperature: float) -> float:
@@ -139,15 +146,29 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     of their ids.
 
     The hash also narrows the candidates to about twice as many, so what tasks
-    send does not grow with the number of documents."""
+    send does not grow with the number of documents.  Without labelled
+    documents the model has no languages."""
     order = F.xxhash64(F.col(id_col), F.lit(5))
     labelled = F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")
     share = min(1.0, 2 * sample_rows / max(1, docs.where(labelled).count()))
-    rows = (docs.where((F.pmod(order, F.lit(1 << 40)) < int(share * (1 << 40))) & labelled)
-            .select(order.alias("order"), F.col(id_col).cast("string").alias("id"),
-                    F.substring(F.col(text_col), 1, SAMPLE_BYTES).alias("text"), F.col(lang_col).alias("lang"))
-            .orderBy("order", "id").limit(sample_rows).collect())
-    return train([r["text"].encode() for r in rows], [r["lang"] for r in rows])
+    some = docs.where((F.pmod(order, F.lit(1 << 40)) < int(share * (1 << 40))) & labelled)
+    last = some.select(order.alias("order")).orderBy("order").limit(sample_rows).agg(F.max("order")).first()[0]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [count_subwords(text) for text in as_bytes(batch.column(2))]
+            rows = [np.flatnonzero(own) for own in counts]
+            shares = [(own[at] / own.sum()).astype(np.float32).tobytes() for own, at in zip(counts, rows)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([at.astype(np.uint16).tobytes() for at in rows], pa.binary()),
+                 pa.array(shares, pa.binary())], names=["order", "lang", "rows", "shares"])
+
+    found = [] if last is None else (
+        some.where(order <= last).select(order.alias("order"), lang_col, text_col)
+        .mapInArrow(count, "order long, lang string, rows binary, shares binary").toArrow().to_pylist())
+    found.sort(key=lambda r: (r["order"], r["lang"], r["rows"], r["shares"]))
+    return train([(np.frombuffer(r["rows"], dtype=np.uint16), np.frombuffer(r["shares"], dtype=np.float32)) for r in found],
+                 [r["lang"] for r in found])
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
@@ -157,7 +178,8 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
     The result has a row per row of ``docs``: its id, ``lang_pred``, ``score``
     (the calibrated probability) and ``rejected`` (the score is lower than that
     of nearly all right predictions).  A text that is null or has no letter is
-    ``und`` with score 0 and rejected.  Other columns are ignored.
+    ``und`` with score 0 and rejected, and so is every text if the model has no
+    languages.  Other columns are ignored, and an empty table gives no rows.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
@@ -165,7 +187,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
         for batch in batches:
             found, scores = [], []
             for text in as_bytes(batch.column(1)):
-                if text is None or not _LETTER.search(text.decode("utf-8", "replace")):
+                if text is None or not model.languages or not _has_letter(text.decode("utf-8", "replace")):
                     found.append("und")
                     scores.append(0.0)
                     continue
