@@ -60,9 +60,13 @@ def _passages_of_pieces(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     again[1:] = (words[1:] == words[:-1]) & (passage[1:] == passage[:-1])
     repeats = np.bincount(passage, weights=again, minlength=n)[:, None]
     heads = starts[np.flatnonzero(np.diff(passage, prepend=-1))]
-    of_byte = np.repeat(np.arange(n), np.diff(np.append(heads, len(data))))
+    # A passage ends where the next begins, or with its own text.
+    nexts = np.append(heads[1:], len(data))
+    ends = np.minimum(nexts, begins[np.repeat(np.arange(len(pieces)), counts) + 1] - 1)
+    spans = np.stack([ends - heads, nexts - ends], axis=1).ravel()
+    of_byte = np.repeat(np.stack([np.arange(n), np.full(n, n)], axis=1).ravel(), spans)
     kinds = _CLASSES[np.frombuffer(data, dtype=np.uint8)[heads[0]:]]
-    kinds = np.bincount(of_byte * _N_CLASSES + kinds, minlength=n * _N_CLASSES).reshape(n, -1)
+    kinds = np.bincount(of_byte * _N_CLASSES + kinds, minlength=(n + 1) * _N_CLASSES).reshape(n + 1, -1)[:n]
     return np.hstack([np.sqrt(bag / sizes), np.sqrt(kinds / kinds.sum(axis=1, keepdims=True)),
                       repeats / sizes, sizes / PASSAGE_WORDS]).astype(np.float32), counts
 
@@ -72,7 +76,7 @@ def encode_passages(texts: list[bytes | None]) -> Iterator[tuple[int, np.ndarray
 
     Yields ``(first, features, counts)``: ``counts[i]`` rows of ``features``
     belong to ``texts[first + i]``.  A text without words has one passage of
-    zeros.  A text of over a megabyte begins a new passage at every megabyte.
+    zeros.  A text of over 256 KB begins a new passage at every 256 KB.
     """
     first = 0
     while first < len(texts):
@@ -94,7 +98,7 @@ def encode_passages(texts: list[bytes | None]) -> Iterator[tuple[int, np.ndarray
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 1 / (1 + np.exp(-np.maximum(x, -30)))
 
 
 @dataclass
@@ -133,13 +137,15 @@ class QualityModel:
 
 def train(bags: list[np.ndarray], labels: np.ndarray, dims: int = 16, epochs: int = 20,
           rate: float = 0.01, seed: int = 5) -> QualityModel:
-    """Fit all layers by Adam on bags of passage features."""
-    if not bags:
-        raise ValueError("no labelled documents to learn quality from")
+    """Fit all layers by Adam on bags of passage features.  Without bags
+    nothing speaks against any text, and all score 1."""
     rng = np.random.default_rng(seed)
     shape = {"encode": (FEATURES, dims), "shift": (dims,), "value": (dims, dims), "gate": (dims, dims),
              "attend": (dims,), "score": (dims,), "bias": (1,)}
     model = QualityModel({k: rng.normal(0, 0.3, s) for k, s in shape.items()})
+    if not bags:
+        model.layers |= {"score": np.zeros(dims), "bias": np.full(1, np.inf)}
+        return model
     first = {k: np.zeros(s) for k, s in shape.items()}
     second = {k: np.zeros(s) for k, s in shape.items()}
     step = 0
@@ -161,7 +167,8 @@ def train(bags: list[np.ndarray], labels: np.ndarray, dims: int = 16, epochs: in
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Train on at most ``sample_rows`` labelled documents, chosen by the hash
-    of their ids.  Their passages are encoded on the executors."""
+    of their ids.  Their passages are encoded on the executors.  A model that
+    finds no labelled documents gives every text the score 1."""
     sample = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
               .orderBy(F.xxhash64("id", F.lit(5)), "id").limit(sample_rows))
