@@ -112,9 +112,11 @@ def mostly_capitals(stats: dict, row: int, text: bytes) -> bool:
 
 
 def few_distinct_words(stats: dict, row: int, text: bytes) -> bool:
-    """Under one distinct word in twenty, in texts of 200 words or more."""
+    """Fewer distinct words than the square root of twice the number of words.
+    The vocabulary of prose grows with about that root, so one law holds for
+    texts of any length."""
     words = text.split()
-    return len(words) >= 200 and 20 * len(set(words)) < min(len(words), 2000)
+    return len(set(words)) ** 2 < 2 * len(words)
 
 
 RULES: tuple[Callable, ...] = (few_words_with_letters, mostly_capitals, few_distinct_words,
@@ -168,7 +170,7 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     The result has a row per row of ``docs``: its id, ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed`` and ``kept``.  A null or empty text has no words and fails
-    the base rules.  Other columns are ignored, so their names cannot clash.
+    the base rules, and an empty table gives no rows.  Other columns are ignored, so their names cannot clash.
     """
     ordered = order_rules(docs, text_col, rules)
     kind = docs.schema[id_col].dataType.simpleString()
