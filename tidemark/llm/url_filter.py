@@ -99,8 +99,6 @@ def build_cascade(universe: DataFrame, listed: DataFrame) -> list[dict]:
     n = listed.count()
     if n == 0:
         return []
-    if n > MAX_LISTED:
-        raise ValueError(f"{n} listed keys; split lists over {MAX_LISTED} and judge by each part")
     others = universe.join(listed, "key", "left_anti")
     rest = others.count()
     # The first level may let through about as many other keys as are listed;
@@ -129,9 +127,9 @@ def _member(key: Column, levels: list[dict], prefix: str) -> Column:
     return answer
 
 
-def _listed_rules(candidates: Column, levels: list[dict], verdict: str) -> Column:
+def _listed_rules(candidates: Column, levels: list[dict], verdict: str, prefix: str) -> Column:
     """The candidates that are keys of the list, with its verdict."""
-    listed = F.filter(candidates, lambda c: _member(c["key"], levels, verdict))
+    listed = F.filter(candidates, lambda c: _member(c["key"], levels, prefix))
     return F.transform(listed, lambda c: F.struct(c["length"], c["host_length"],
                                                   F.lit(verdict).alias("verdict"), c["key"]))
 
@@ -167,11 +165,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
 
     judged, fitting = urls.withColumn("candidates", candidates), []
     for verdict in ("allow", "block"):
-        levels = build_cascade(universe, stage(rules.where(F.col("verdict") == verdict).select("key").distinct()))
-        for i, level in enumerate(levels):
-            judged = judged.withColumn(f"{verdict}{i}", level["table"].select("words").scalar())
-        if levels:
-            fitting.append(_listed_rules(F.col("candidates"), levels, verdict))
+        listed = stage(rules.where(F.col("verdict") == verdict).select("key").distinct())
+        # One row holds a level's bits, so a long list is dealt out to several cascades.
+        parts = max(1, math.ceil(listed.count() / MAX_LISTED))
+        for part in range(parts):
+            own = lambda key: F.pmod(F.xxhash64(key, F.lit(77)), F.lit(parts)) == part
+            levels = build_cascade(universe.where(own(F.col("key"))), listed.where(own(F.col("key"))))
+            for i, level in enumerate(levels):
+                judged = judged.withColumn(f"{verdict}{part}_{i}", level["table"].select("words").scalar())
+            if levels:
+                here = F.col("candidates") if parts == 1 else F.filter("candidates", lambda c: own(c["key"]))
+                fitting.append(_listed_rules(here, levels, verdict, f"{verdict}{part}_"))
     best = F.array_max(F.concat(*fitting))
     return (judged.withColumn("best", best)
             .select(id_col, "host", "path", F.col("best.key").alias("rule"),
