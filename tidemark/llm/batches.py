@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,3 +38,19 @@ def groups_of(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Itera
     for table, bounds in runs_of_groups(batches, keys):
         for begin, end in zip(bounds, bounds[1:]):
             yield table.slice(begin, end - begin)
+
+
+def returns_memory(task: Callable) -> Callable:
+    """A task on batches that gives freed memory back to the system at its end.
+
+    Python workers outlive their tasks, so what an allocator keeps for later
+    would be lacking in the stages that follow."""
+    @functools.wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+        if trim:
+            trim(0)
+
+    return run

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import as_bytes
+from tidemark.llm.batches import as_bytes, returns_memory
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 1
@@ -161,6 +161,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TO
     kind = docs.schema[id_col].dataType.simpleString()
     end = np.array([separator], dtype="<u4").tobytes()
 
+    @returns_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.load(vocabulary)
         next_bin = TaskContext.get().partitionId() << 33

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import as_bytes
+from tidemark.llm.batches import as_bytes, returns_memory
 from tidemark.llm.hashing import hash_windows, hash_words, sliding_minimum
 from tidemark.session import stage
 
@@ -62,6 +62,7 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, id_col: str =
     kind = texts.schema["id"].dataType.simpleString()
     copies = _later_copies(texts)
 
+    @returns_memory
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, offsets in hash_words(as_bytes(batch.column(1))):
@@ -82,6 +83,7 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, id_col: str =
                    .where("low < high").select("anchor"))
     suspects = anchored.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
 
+    @returns_memory
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             anchor_lists = batch.column(2)

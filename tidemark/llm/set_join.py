@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import as_bytes, groups_of
+from tidemark.llm.batches import as_bytes, groups_of, returns_memory
 from tidemark.llm.components import connected_components, smallest_linked
 from tidemark.llm.hashing import hash_windows, hash_words, mix
 from tidemark.session import stage
@@ -157,6 +157,7 @@ def _shared_entries(texts: DataFrame, length: int, percent: int, common: float,
     tasks send sorted runs of entries and ids to ``buckets`` ranges of hash
     values, and each range is matched as arrays.  Of equal sets that a task
     reads together, only that with the smallest id is sent."""
+    @returns_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first: dict[bytes, tuple[int, np.ndarray]] = {}
@@ -193,6 +194,7 @@ def _shared_entries(texts: DataFrame, length: int, percent: int, common: float,
         if keep.any():
             yield pa.RecordBatch.from_arrays([pa.array(entry[keep]), pa.array(own[keep])], names=["entry", "id"])
 
+    @returns_memory
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, entries, ids = None, [], []
         for batch in batches:
@@ -253,6 +255,7 @@ def _in_blocks(met: DataFrame, content: DataFrame) -> DataFrame:
 
 def _possible(met: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The sets that may be similar to another one they met, by the sketches."""
+    @returns_memory
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches, ("centre", "low", "high")):
             if len(group) > 1:
@@ -273,6 +276,7 @@ def _compare(met: DataFrame, texts: DataFrame, length: int, percent: int) -> Dat
     """Links among sets that met, as ``a`` and ``b``: enough of them to connect
     all that are linked.  Each pair of blocks is compared as a product of
     matrices, so unrelated pairs leave no rows."""
+    @returns_memory
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches, ("centre", "low", "high")):
             if len(group) > 1:
@@ -307,6 +311,7 @@ def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_co
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     common = common_share(docs, length, text_col)
 
+    @returns_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, sketches = [], [], []
