@@ -75,7 +75,8 @@ def test_series_operators(spark):
     assert lc[3].v_diff == 1.0 and lc[3].v_pct == pytest.approx(1 / 3)
     ra = [r.v_sum for r in FR.rolling_aggregate(df, "v", ["k"], "d", "sum", 2)
           .orderBy("d").collect()]
-    assert ra == [None, 1.0, 3.0, 7.0]
+    # A frame with a missing value has no sum of two values.
+    assert ra == [None, None, None, 7.0]
 
 
 def test_resample_fills_empty_periods(spark):

@@ -206,13 +206,13 @@ def lag_change(df: DataFrame, col: str, by: Sequence[str], order: str, n: int =
 
 def rolling_aggregate(df: DataFrame, col: str, by: Sequence[str], order: str,
                       agg: str = "mean", n: int | None = None, name: str | None = None) -> DataFrame:
-    """Trailing n-row statistic, NULL until n rows exist; cumulative
-    without n."""
+    """Trailing n-row statistic, NULL unless all n rows have a value;
+    cumulative without n."""
     base = Window.partitionBy(*by).orderBy(order)
     w = base.rowsBetween(-(n - 1) if n else Window.unboundedPreceding, Window.currentRow)
     expr = AGGREGATES[agg](F.col(col)).over(w)
     if n:
-        expr = F.when(F.count(F.lit(1)).over(w) == n, expr)
+        expr = F.when(F.count(col).over(w) == n, expr)
     return df.withColumn(name or f"{col}_{agg}", expr)
 
 

@@ -10,32 +10,38 @@ pandas' ``ewm(adjust=False)`` evaluates the recursion in compiled code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def trailing(n: int, key: str = "instrument_id", order: str = "trade_date"):
+def trailing(n: int, key: str | Sequence[str] = "instrument_id", order: str = "trade_date"):
     """Window over a row and the ``n - 1`` rows before it, per series."""
-    return (Window.partitionBy(key).orderBy(order)
+    return (Window.partitionBy(*([key] if isinstance(key, str) else key)).orderBy(order)
             .rowsBetween(-(n - 1), Window.currentRow))
 
 
-def full_window_only(expr: Column, n: int, key: str = "instrument_id",
+def full_window_only(expr: Column, n: int, key: str | Sequence[str] = "instrument_id",
                      order: str = "trade_date") -> Column:
     """``expr`` over the trailing n rows, NULL until n rows exist."""
     w = trailing(n, key, order)
     return F.when(F.count(F.lit(1)).over(w) == n, expr.over(w))
 
 
-def sma(col: str, n: int) -> Column:
-    return full_window_only(F.avg(col), n)
+def sma(col: str, n: int, key: str | Sequence[str] = "instrument_id", order: str = "trade_date") -> Column:
+    """Simple moving average over ``n`` rows of each series."""
+    return full_window_only(F.avg(col), n, key, order)
 
 
-def bollinger(col: str, n: int, k: float) -> tuple[Column, Column, Column]:
-    mid = full_window_only(F.avg(col), n)
-    sd = full_window_only(F.stddev_pop(col), n)
+def bollinger(col: str, n: int, k: float, key: str | Sequence[str] = "instrument_id",
+              order: str = "trade_date") -> tuple[Column, Column, Column]:
+    """Middle, upper and lower band: the moving average, and ``k`` population
+    deviations above and below it."""
+    mid = full_window_only(F.avg(col), n, key, order)
+    sd = full_window_only(F.stddev_pop(col), n, key, order)
     return mid, mid + k * sd, mid - k * sd
 
 

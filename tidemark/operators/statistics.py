@@ -10,7 +10,9 @@ whole group.  p-values come from ``tidemark.functions.distributions``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import wraps
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,39 +29,55 @@ def _bin_index(x, lo, width, bins):
     return F.when(width > 0, F.least(raw, F.lit(bins))).otherwise(F.lit(1))
 
 
-def equal_width_histogram(df: DataFrame, by: str, value: str, bins: int = 50) -> DataFrame:
+def _grouped(operator):
+    """Let an operator over groups also take one column name, or none for all
+    rows together."""
+    @wraps(operator)
+    def run(df: DataFrame, by: str | Sequence[str], *args, **options) -> DataFrame:
+        by = [by] if isinstance(by, str) else list(by)
+        if by:
+            return operator(df, by, *args, **options)
+        return operator(df.withColumn("_all", F.lit(0)), ["_all"], *args, **options).drop("_all")
+
+    return run
+
+
+@_grouped
+def equal_width_histogram(df: DataFrame, by: Sequence[str], value: str, bins: int = 50) -> DataFrame:
     """Counts per group and bin between the group's minimum and maximum,
-    empty bins included."""
-    ranges = df.groupBy(by).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
+    empty bins included.  Groups without a value are absent."""
+    df = df.where(F.col(value).isNotNull())
+    ranges = df.groupBy(*by).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
     ranges = ranges.withColumn("width", (F.col("hi") - F.col("lo")) / bins)
-    counts = (join_groups(df.where(F.col(value).isNotNull()), ranges, [by])
+    counts = (join_groups(df, ranges, by)
               .withColumn("bin", _bin_index(F.col(value), F.col("lo"), F.col("width"), bins))
-              .groupBy(by, "bin").agg(F.count(F.lit(1)).alias("count")))
+              .groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count")))
     last_bin = F.when(F.col("width") > 0, F.lit(bins)).otherwise(F.lit(1))
-    grid = ranges.select(by, "lo", "hi", "width",
+    grid = ranges.select(*by, "lo", "hi", "width",
                          F.explode(F.sequence(F.lit(1), last_bin)).alias("bin"))
-    return (join_groups(grid, counts, [by], ["bin"], "left")
-            .select(by, "bin",
+    return (join_groups(grid, counts, by, ["bin"], "left")
+            .select(*by, "bin",
                     (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("lower"),
                     F.when(F.col("width") > 0, F.col("lo") + F.col("bin") * F.col("width"))
                     .otherwise(F.col("hi")).alias("upper"),
                     F.coalesce("count", F.lit(0)).alias("count")))
 
 
-def box_statistics(df: DataFrame, by: str, value: str) -> DataFrame:
+@_grouped
+def box_statistics(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR and outlier counts per group."""
-    q = (exact_quantiles(df, [by], value, [0.25, 0.5, 0.75])
-         .select(by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
+    q = (exact_quantiles(df, by, value, [0.25, 0.5, 0.75])
+         .select(*by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
                  F.col("q2").alias("q3")))
-    fences = q.select(by, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_f"),
+    fences = q.select(*by, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_f"),
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_f"))
     x = F.col(value)
-    tails = (join_groups(df.where(x.isNotNull()), fences, [by]).groupBy(by).agg(
+    tails = (join_groups(df.where(x.isNotNull()), fences, by).groupBy(*by).agg(
         F.min(F.when(x >= F.col("lo_f"), x)).alias("lower_whisker"),
         F.max(F.when(x <= F.col("hi_f"), x)).alias("upper_whisker"),
         F.count_if((x < F.col("lo_f")) | (x > F.col("hi_f"))).alias("outliers")))
-    return join_groups(q, tails, [by]).select(by, "n", "q1", "median", "q3", "lower_whisker",
-                                    "upper_whisker", "outliers")
+    return join_groups(q, tails, by).select(*by, "n", "q1", "median", "q3", "lower_whisker",
+                                            "upper_whisker", "outliers")
 
 
 def density_grid(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
@@ -208,24 +226,50 @@ def chi_square_test(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def ols_regression(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Ordinary least squares with intercept over complete rows: one row per
-    term with coefficient, standard error, t and two-sided p, plus R^2 and
-    RMSE repeated.  The normal equations are solved by MLlib's weighted
-    least squares on aggregated Gram matrices."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
-    features = list(features)
-    rows = df.dropna(subset=[*features, target])
-    data = VectorAssembler(inputCols=features, outputCol="_x").transform(rows)
-    model = LinearRegression(featuresCol="_x", labelCol=target, solver="normal",
-                             regParam=0.0, fitIntercept=True).fit(data)
-    s = model.summary
-    names = [*features, "intercept"]
-    coefs = [*map(float, model.coefficients.toArray()), float(model.intercept)]
-    out = [(n, c, float(se), float(t), float(p), float(s.r2), float(s.rootMeanSquaredError))
-           for n, c, se, t, p in zip(names, coefs, s.coefficientStandardErrors, s.tValues,
-                                     s.pValues)]
-    return df.sparkSession.createDataFrame(
-        out, "term string, coefficient double, std_error double, t double, p_value double, "
-             "r_squared double, rmse double")
+    """Ordinary least squares with intercept over complete rows.
+
+    One row per ``term`` with ``coefficient``, ``std_error``, ``t`` and the
+    two-sided ``p_value``; ``n``, ``r_squared`` and ``rmse`` are repeated.  All
+    but ``n`` are NULL if there are not more rows than terms, the target is
+    constant, or the features and the intercept are linearly dependent.
+
+    Spark adds up means and covariances, a matrix of the number of features,
+    and with the solution the squared errors.
+    """
+    features, terms = list(features), len(features) + 1
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in (*features, target)]).dropna()
+    names = [*features, target]
+    pairs = [(i, j) for i in range(terms) for j in range(i, terms)]
+    sums = rows.agg(F.count(F.lit(1)), *[F.avg(F.col(c)) for c in names],
+                    *[F.covar_pop(names[i], names[j]) for i, j in pairs]).first()
+    n, out = sums[0], None
+    if n > terms:
+        means, covariances = np.array(sums[1:terms + 1]), np.zeros((terms, terms))
+        for (i, j), value in zip(pairs, sums[terms + 1:]):
+            covariances[i, j] = covariances[j, i] = value
+        spread = np.sqrt(np.diag(covariances))
+        # What rounding leaves of a constant's deviation counts as none.
+        varies = spread > 1e-12 * np.maximum(np.abs(means), 1e-300)
+        if varies.all():
+            scaled = covariances / np.outer(spread, spread)
+            if not features or np.linalg.eigvalsh(scaled[:-1, :-1])[0] > 1e-10:
+                inverse = np.linalg.inv(scaled[:-1, :-1]) / np.outer(spread[:-1], spread[:-1])
+                slopes = inverse @ covariances[:-1, -1]
+                out = float(means[-1] - slopes @ means[:-1]), slopes, means[:-1], inverse
+    spark = df.sparkSession
+    schema = "term string, coefficient double, std_error double, n long, r_squared double, rmse double"
+    if out is None:
+        found = spark.createDataFrame([(c, None, None, n, None, None) for c in ("intercept", *features)], schema)
+    else:
+        intercept, slopes, centre, inverse = out
+        fitted = sum((F.col(c) * float(b) for c, b in zip(features, slopes)), F.lit(intercept))
+        errors = rows.agg(F.sum((F.col(target) - fitted) ** 2)).first()[0]
+        variance = errors / (n - terms) / n
+        deviations = [np.sqrt(variance * (1 + centre @ inverse @ centre)), *np.sqrt(variance * np.diag(inverse))]
+        r_squared, rmse = 1 - errors / (n * covariances[-1, -1]), np.sqrt(errors / n)
+        found = spark.createDataFrame(
+            [(c, float(b), float(d), n, float(r_squared), float(rmse))
+             for c, b, d in zip(("intercept", *features), (intercept, *slopes), deviations)], schema)
+    return (found.withColumn("t", F.try_divide("coefficient", "std_error"))
+            .withColumn("p_value", student_t_two_sided_p("t", F.col("n") - terms))
+            .select("term", "coefficient", "std_error", "t", "p_value", "n", "r_squared", "rmse"))

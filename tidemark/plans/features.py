@@ -197,8 +197,8 @@ def chart_rows(features: DataFrame, symbols: Sequence[str], date_from=None,
 
 
 class FeatureData:
-    def __init__(self, spark: SparkSession, root: str):
-        self.prices = PriceData(spark, root)
+    def __init__(self, spark: SparkSession, root: str, deliveries: DataFrame | None = None):
+        self.prices = PriceData(spark, root, deliveries)
         self._bars = self._features = None
 
     def bars(self) -> DataFrame:

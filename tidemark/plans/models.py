@@ -21,18 +21,20 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import SQLTransformer, StringIndexer
 from pyspark.ml.regression import GBTRegressor
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.evaluation import roc_points
 from tidemark.operators.learning import fit_pipeline, in_key_order, prob_and_class
 from tidemark.plans.analytics import market_pairs, market_regression
 from tidemark.plans.features import FeatureData
+from tidemark.plans.predictions import PredictionData
 from tidemark.plans.prices import PRICE_CTES, PriceData, direction
-from tidemark.session import checkpoint_root, read_if_present, run_folder, stage
+from tidemark.session import job_store, read_if_present, stage
+from tidemark.sources.tables import MarketTables
 
 # First day of the test period.
 CUTOFF = dt.date(2023, 10, 2)
@@ -87,6 +89,16 @@ def apply_standardiser(rows: DataFrame, fitted: F.Column) -> list[F.Column]:
             for c in RAW_FEATURES]
 
 
+def scaling_step(train_rows: DataFrame) -> SQLTransformer:
+    """A pipeline stage that adds the z-scores of the raw features, with 0, the
+    training mean, where one is missing.  What was fitted on the training rows
+    is stored with the model."""
+    fitted = train_rows.agg(*[f(c) for c in RAW_FEATURES for f in (F.avg, F.stddev_pop)]).first()
+    scaled = [f"coalesce(({c} - {mean!r}D) / {deviation!r}D, 0D) AS z_{c}" if deviation else f"0D AS z_{c}"
+              for c, mean, deviation in zip(RAW_FEATURES, fitted[::2], fitted[1::2])]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")
+
+
 def standardise(features: DataFrame, assignment: DataFrame) -> DataFrame:
     """z-scores of the model features with mean and population deviation
     fitted on training rows."""
@@ -102,17 +114,24 @@ CATEGORY_COLUMNS = (("sector", "sector_index"), ("exchange", "exchange_index"),
                     ("asset_class", "asset_class_index"))
 
 
-def category_indexes(instruments: DataFrame, cutoff=CUTOFF) -> DataFrame:
-    """Alphabetical index of sector, exchange and asset class, fitted on
-    instruments listed before the cut; unseen values get the next index."""
-    inst = instruments.select("instrument_id", "listed_on",
+def categories(instruments: DataFrame) -> DataFrame:
+    """The categories of each instrument, with funds' sector as unknown."""
+    return instruments.select("instrument_id", "listed_on",
                               F.coalesce("sector", F.lit("unknown")).alias("sector"),
                               "exchange", "asset_class")
-    fitted_on = inst.where(F.col("listed_on") < F.lit(cutoff))
+
+
+def fit_category_indexes(instruments: DataFrame, cutoff=CUTOFF) -> PipelineModel:
+    """Alphabetical index of sector, exchange and asset class, fitted on
+    instruments listed before the cut; unseen values get the next index."""
     indexers = [StringIndexer(inputCol=c, outputCol=o, stringOrderType="alphabetAsc",
                               handleInvalid="keep") for c, o in CATEGORY_COLUMNS]
-    model = Pipeline(stages=indexers).fit(fitted_on)
-    return model.transform(inst).select(
+    return Pipeline(stages=indexers).fit(categories(instruments).where(F.col("listed_on") < F.lit(cutoff)))
+
+
+def category_indexes(instruments: DataFrame, cutoff=CUTOFF) -> DataFrame:
+    """The fitted index of each instrument's categories."""
+    return fit_category_indexes(instruments, cutoff).transform(categories(instruments)).select(
         "instrument_id", *[F.col(o).cast("int").alias(o) for _, o in CATEGORY_COLUMNS])
 
 
@@ -139,31 +158,28 @@ def area_under_roc(scored: DataFrame, by: list[str]) -> DataFrame:
             .groupBy(*by).agg(F.first("auc").alias("auc")))
 
 
-def model_version(features: list[str], params: dict, cutoff=CUTOFF) -> str:
-    """A version derived from what defines the model."""
-    text = json.dumps({"features": features, "params": params, "cutoff": str(cutoff)},
-                      sort_keys=True)
+def model_version(features: list[str], params: dict, train_rows: DataFrame) -> str:
+    """A version derived from what defines the model: features, parameters and
+    the training rows."""
+    rows = train_rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(train_rows.columns)).cast("decimal(38,0)"))).first()
+    text = json.dumps({"features": features, "params": params, "rows": [str(v) for v in rows]}, sort_keys=True)
     return "v" + hashlib.sha1(text.encode()).hexdigest()[:10]
 
 
-def model_store(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/tidemark/models"
-
-
-def save_model(spark: SparkSession, model: PipelineModel, name: str, version: str,
-               features: list[str], params: dict) -> str:
-    """Store a fitted model with its feature list and version."""
-    path = f"{model_store(spark)}/{name}/{version}"
-    model.write().overwrite().save(f"{path}/model")
-    meta = {"name": name, "version": version, "features": features, "params": params}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/meta")
-    return path
+def save_model(model: PipelineModel, store: str, name: str, version: str, features: list[str]) -> None:
+    """Keep a fitted model under ``store`` and enter it in the register there;
+    the last entry of a name is its live model."""
+    spark = SparkSession.active()
+    model.write().overwrite().save(f"{store}/{name}/{version}")
+    spark.createDataFrame([(name, version, features)], "name string, version string, features array<string>").withColumn(
+        "stored_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{store}/register")
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
-    meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-    return PipelineModel.load(f"{path}/model"), meta
+def load_model(store: str, name: str) -> tuple[PipelineModel, str] | None:
+    """The live model of a name and its version, if there is one."""
+    register = read_if_present(SparkSession.active(), f"{store}/register")
+    last = register and register.where(F.col("name") == name).orderBy(F.desc("stored_at")).first()
+    return (PipelineModel.load(f"{store}/{name}/{last['version']}"), last["version"]) if last else None
 
 
 class ModelData:
@@ -346,12 +362,15 @@ def encode_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_boosted_direction(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the main model, store it with its feature list and version, and
+    """Fit the main model, store it with its scaling and category indexes, and
     return its test predictions."""
-    rows = ModelData(spark, root).rows()
-    model, scored = train_and_score(rows, gbt_classifier(), GBT_FEATURES)
-    version = model_version(GBT_FEATURES, GBT_PARAMS)
-    save_model(spark, model, GBT_MODEL_NAME, version, GBT_FEATURES, GBT_PARAMS)
+    d = ModelData(spark, root)
+    model, scored = train_and_score(d.rows(), gbt_classifier(), GBT_FEATURES)
+    train = d.assignment().where(F.col("split") == "train").select("instrument_id", "trade_date")
+    scaling = scaling_step(raw_feature_rows(d.features_data.features()).join(train, ["instrument_id", "trade_date"]))
+    whole = PipelineModel([scaling, *fit_category_indexes(d.prices.instruments).stages, *model.stages])
+    version = model_version(GBT_FEATURES, GBT_PARAMS, d.rows().where(F.col("split") == "train"))
+    save_model(whole, job_store(spark, root, "models"), GBT_MODEL_NAME, version, GBT_FEATURES)
     return scored
 
 
@@ -366,7 +385,7 @@ def train_logistic_direction(spark: SparkSession, root: str) -> DataFrame:
     coefs = [("intercept", float(lr.intercept))] + [
         (f, float(c)) for f, c in zip(Z_FEATURES, lr.coefficients.toArray())]
     spark.createDataFrame(coefs, "term string, coefficient double").write.mode(
-        "overwrite").parquet(run_folder(spark, "logistic-coefficients"))
+        "overwrite").parquet(job_store(spark, root, "logistic_coefficients"))
     return scored
 
 
@@ -377,7 +396,7 @@ def train_forest_direction(spark: SparkSession, root: str) -> DataFrame:
     model, scored = train_and_score(
         rows, RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=50,
                                      maxDepth=6, seed=SEED), GBT_FEATURES)
-    scored.write.mode("overwrite").parquet(run_folder(spark, "forest-predictions"))
+    scored.write.mode("overwrite").parquet(job_store(spark, root, "forest_predictions"))
     importances = model.stages[-1].featureImportances.toArray()
     total = float(importances.sum()) or 1.0
     return spark.createDataFrame(
@@ -390,49 +409,59 @@ def cross_validate_direction(spark: SparkSession, root: str) -> DataFrame:
     return cross_validate_depth(ModelData(spark, root).rows())
 
 
+def stored_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The prediction store: the predictions of ``root`` and all that daily
+    runs have appended since."""
+    first = MarketTables(spark, root).model_predictions
+    appended = read_if_present(spark, job_store(spark, root, "predictions"))
+    return first if appended is None else first.unionByName(appended)
+
+
 def score_latest_day(spark: SparkSession, root: str) -> DataFrame:
     """Score each instrument's latest feature row with the stored model and
-    append the forecasts to the prediction store."""
-    d = ModelData(spark, root)
-    version = model_version(GBT_FEATURES, GBT_PARAMS)
-    path = f"{model_store(spark)}/{GBT_MODEL_NAME}/{version}"
-    try:
-        model, meta = load_model(spark, path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    append the forecasts to the prediction store.  Without a stored model one is
+    trained first."""
+    store = job_store(spark, root, "models")
+    if load_model(store, GBT_MODEL_NAME) is None:
         train_boosted_direction(spark, root)
-        model, meta = load_model(spark, path)
-    feats = d.features_data.features()
-    latest = (feats.groupBy("instrument_id").agg(F.max("trade_date").alias("trade_date"))
-              .join(raw_feature_rows(feats), ["instrument_id", "trade_date"]))
-    train = raw_feature_rows(feats).join(
-        d.assignment().where(F.col("split") == "train").select("instrument_id", "trade_date"),
-        ["instrument_id", "trade_date"])
-    fitted = fit_standardiser(train)
-    rows = (latest.select("instrument_id", "trade_date", *apply_standardiser(latest, fitted))
-            .join(d.indexes(), "instrument_id").fillna(0.0, subset=Z_FEATURES))
-    scored = prob_and_class(model.transform(rows))
-    store = d.prices.tables.model_predictions
-    # Ids go on from the input table and from what earlier runs appended.
-    appended = f"{checkpoint_root(spark)}/tidemark/prediction_store"
-    ids = store.select("prediction_id")
-    earlier = read_if_present(spark, appended)
-    if earlier is not None:
-        ids = ids.union(earlier.select("prediction_id"))
-    next_id = ids.agg(F.max("prediction_id")).scalar()
-    out = scored.select(
-        (F.coalesce(next_id, F.lit(0)) + 1 + F.monotonically_increasing_id())
-        .alias("prediction_id"),
-        F.lit(GBT_MODEL_NAME).alias("model_name"), F.lit(meta["version"]).alias("model_version"),
+    model, version = load_model(store, GBT_MODEL_NAME)
+    d = FeatureData(spark, root)
+    rows = raw_feature_rows(d.features())
+    latest = (latest_per_key(rows, ["instrument_id"], ["trade_date"])
+              .join(categories(d.prices.instruments), "instrument_id"))
+    next_id = stored_predictions(spark, root).agg(F.max("prediction_id")).scalar()
+    out = stage(prob_and_class(model.transform(latest)).select(
+        (F.coalesce(next_id, F.lit(0)) + 1 + F.monotonically_increasing_id()).alias("prediction_id"),
+        F.lit(GBT_MODEL_NAME).alias("model_name"), F.lit(version).alias("model_version"),
         "instrument_id", F.col("trade_date").alias("as_of_date"),
         F.col("predicted_up").cast("int"), "prob_up",
-        F.current_timestamp().alias("created_at"))
-    out = stage(out)
-    out.write.mode("append").parquet(appended)
+        F.current_timestamp().alias("created_at")))
+    out.write.mode("append").parquet(job_store(spark, root, "predictions"))
     return out
 
 
+def publish_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the forecasts of the last daily run with the model's record on
+    each instrument, as the table that the dashboard reads.
+
+    The record counts the forecasts of all versions of the model that have an
+    outcome.  The table is replaced and returned as read back."""
+    store = stored_predictions(spark, root)
+    last_run = F.col("created_at") == store.where(F.col("model_name") == GBT_MODEL_NAME).agg(F.max("created_at")).scalar()
+    current = store.where((F.col("model_name") == GBT_MODEL_NAME) & last_run)
+    past = PredictionData(spark, root)
+    past.tables.use("model_predictions", store.where(F.col("model_name") == GBT_MODEL_NAME))
+    record = (past.outcomes().where(F.col("match").isNotNull()).groupBy("instrument_id")
+              .agg(F.count(F.lit(1)).alias("evaluated"), F.count_if("match").alias("successes")))
+    published = (current.join(past.tables.instruments.select("instrument_id", "symbol"), "instrument_id")
+                 .join(record, "instrument_id", "left").fillna(0, ["evaluated", "successes"])
+                 .select("instrument_id", "symbol", "as_of_date", "prediction_id", "predicted_up", "prob_up",
+                         "evaluated", "successes", F.try_divide("successes", "evaluated").alias("hit_rate")))
+    path = job_store(spark, root, "published_forecasts")
+    published.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def boosted_return_regression(spark: SparkSession, root: str) -> DataFrame:
     """Boosted regression trees forecasting the next bar's return, scored on test rows."""
     d = ModelData(spark, root)
@@ -461,7 +490,7 @@ def instrument_clusters(spark: SparkSession, root: str) -> DataFrame:
     betas = market_regression(market_pairs(p.valid_returns(), p.instruments))
     points, cols = kmeans_profiles(p.valid_returns(), betas)
     assigned, centres, wcss = stable_kmeans(stage(points), cols)
-    side = run_folder(spark, "clusters")
+    side = job_store(spark, root, "clusters")
     centres.write.mode("overwrite").parquet(f"{side}/centres")
     wcss.write.mode("overwrite").parquet(f"{side}/wcss")
     return assigned.select("instrument_id", "cluster")

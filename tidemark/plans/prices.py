@@ -234,7 +234,8 @@ def direction(adjusted: DataFrame, keys: DataFrame, instruments: DataFrame,
               calendar: DataFrame, date_col: str) -> DataFrame:
     """Attach next_date (next open day of the instrument's exchange after
     ``date_col``) and whether the adjusted close rises from ``date_col`` to
-    it; NULL when either bar is missing."""
+    it; NULL when either bar is missing.  ``next_ret`` is the return between
+    the two."""
     nxt = next_open_days(calendar)
     today = adjusted.select("instrument_id", F.col("trade_date").alias(date_col),
                             F.col("adjusted_close").alias("_c0"))
@@ -246,6 +247,7 @@ def direction(adjusted: DataFrame, keys: DataFrame, instruments: DataFrame,
             .join(later, ["instrument_id", "next_date"], "left")
             .withColumn("up", F.when(F.col("_c0").isNotNull() & F.col("_c1").isNotNull(),
                                      (F.col("_c1") > F.col("_c0")).cast("int")))
+            .withColumn("next_ret", F.try_divide("_c1", "_c0") - 1)
             .drop("exchange", "_c0", "_c1"))
 
 
@@ -379,10 +381,13 @@ def pivot_closes(bars: DataFrame, symbols: list[str]) -> DataFrame:
 
 
 class PriceData:
-    """Derived daily price datasets over one root folder, built once per job."""
+    """Derived daily price datasets over one root folder, built once per job.
+    ``deliveries`` take the place of the folder's vendor prices."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, deliveries: DataFrame | None = None):
         self.tables = MarketTables(spark, root)
+        if deliveries is not None:
+            self.tables.use("daily_prices", deliveries)
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, name, build):

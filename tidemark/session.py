@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -71,6 +72,13 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def job_store(spark: SparkSession, root: str, name: str) -> str:
+    """The folder in which the jobs over the tables of ``root`` keep a stored
+    table or model from one run to the next.  Other tables have others."""
+    tables = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/tidemark/stores/{tables}/{name}"
+
+
 def stage(df):
     """Write ``df`` as a Parquet table in a new folder under the shared
     checkpoint root and return the table read back.

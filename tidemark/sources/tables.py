@@ -105,6 +105,10 @@ class MarketTables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def use(self, name: str, table: DataFrame) -> None:
+        """Read ``table`` in place of the stored one of that name."""
+        self._cache[name] = table
+
     @property
     def instruments(self) -> DataFrame:
         return self.table("instruments")
