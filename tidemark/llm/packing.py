@@ -48,8 +48,6 @@ class WordEncoder:
     since the last time.  New words are encoded many at a time, with a mark
     between them whose id shows where each one ends."""
 
-    _loaded: tuple[str, WordEncoder] | None = None
-
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -64,13 +62,6 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    @classmethod
-    def load(cls, vocabulary: str) -> WordEncoder:
-        """One encoder per worker process, with what it has learned."""
-        if cls._loaded is None or cls._loaded[0] != vocabulary:
-            cls._loaded = vocabulary, cls(vocabulary)
-        return cls._loaded[1]
-
     def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4") for e in found]
@@ -163,7 +154,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TO
 
     @returns_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.load(vocabulary)
+        encoder = WordEncoder(vocabulary)
         next_bin = TaskContext.get().partitionId() << 33
         ids, tokens, held = [], [], 0
 
