@@ -37,6 +37,8 @@ _BLOCK_ELEMENTS, _BLOCK_SETS = 400_000, 800
 _COUNTERS = 512
 #: Index entries that are matched together.
 _BUCKET_ENTRIES = 1 << 18
+#: Texts whose index entries are sorted together.
+_TEXTS_AT_ONCE = 2000
 #: Cost of comparing two sets, in index entries.
 _COMPARE_COST = 100.0
 #: Documents on which the share of common n-grams is measured.
@@ -159,7 +161,7 @@ def _shared_entries(texts: DataFrame, length: int, percent: int, common: float,
     reads together, only that with the smallest id is sent."""
     @returns_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(at, _TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), _TEXTS_AT_ONCE)):
             first: dict[bytes, tuple[int, np.ndarray]] = {}
             for (_, own), own_id in zip(_text_sets(as_bytes(batch.column(1)), length), batch.column(0).to_pylist()):
                 if len(own):
