@@ -108,6 +108,9 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, id_col: str =
                                             F.lit(True).alias("whole")))
 
 
+_TEXTS_AT_ONCE = 1000
+
+
 def _intervals(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows merged into maximal intervals of words: firsts and ends."""
     starts = np.sort(starts)
@@ -115,33 +118,42 @@ def _intervals(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     return starts[new], starts[np.append(new[1:], len(starts)) - 1] + length
 
 
-def _cut(length: int):
-    kind = "struct<n_words: long, n_removed: long, spans: array<struct<first: long, end: long>>, text: string>"
+_CUT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()),
+                  ("spans", pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))), ("text", pa.string())])
+
+
+def _cut_texts(texts: pa.Array, starts: pa.Array, whole: pa.Array, length: int) -> pa.Array:
+    """The texts without the windows that begin at the given words, or without
+    any."""
+    out = []
+    for text, own, copy in zip(as_bytes(texts), starts, whole.to_pylist()):
+        words = (text or b"").split()
+        if copy:
+            own = np.arange(max(0, len(words) - length + 1))
+        else:
+            own = own.values.to_numpy() if own.is_valid else np.zeros(0, dtype=np.int64)
+        if not len(own):
+            kept, spans = words, []
+        else:
+            firsts, ends = _intervals(own, length)
+            spans = [{"first": int(a), "end": int(b)} for a, b in zip(firsts, ends)]
+            kept, at = [], 0
+            for a, b in zip(firsts, ends):
+                kept += words[at:a]
+                at = b
+            kept += words[at:]
+        out.append({"n_words": len(words), "n_removed": len(words) - len(kept), "spans": spans,
+                    "text": b" ".join(kept).decode("utf-8", "replace")})
+    return pa.array(out, _CUT)
 
-    @F.arrow_udf(kind)
+
+def _cut(length: int):
+    @F.arrow_udf("struct<n_words: long, n_removed: long, spans: array<struct<first: long, end: long>>, text: string>")
     def cut(texts: pa.Array, starts: pa.Array, whole: pa.Array) -> pa.Array:
-        out = []
-        for text, own, copy in zip(as_bytes(texts), starts, whole.to_pylist()):
-            words = (text or b"").split()
-            if copy:
-                own = np.arange(max(0, len(words) - length + 1))
-            else:
-                own = own.values.to_numpy() if own.is_valid else np.zeros(0, dtype=np.int64)
-            if not len(own):
-                kept, spans = words, []
-            else:
-                firsts, ends = _intervals(own, length)
-                spans = [{"first": int(a), "end": int(b)} for a, b in zip(firsts, ends)]
-                kept, at = [], 0
-                for a, b in zip(firsts, ends):
-                    kept += words[at:a]
-                    at = b
-                kept += words[at:]
-            out.append({"n_words": len(words), "n_removed": len(words) - len(kept), "spans": spans,
-                        "text": b" ".join(kept).decode("utf-8", "replace")})
-        return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()),
-                                        ("spans", pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))),
-                                        ("text", pa.string())]))
+        # A few texts at a time, as Python's objects take far more room than a batch.
+        return pa.concat_arrays([pa.array([], _CUT), *(
+            _cut_texts(*(column.slice(at, _TEXTS_AT_ONCE) for column in (texts, starts, whole)), length)
+            for at in range(0, len(texts), _TEXTS_AT_ONCE))])
 
     # Otherwise a filter on the result would cut every text once more.
     return cut.asNondeterministic()
