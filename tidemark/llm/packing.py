@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ SEPARATOR = 1
 #: Tokens after which a group is packed.
 GROUP_TOKENS = 1 << 22
 
-#: Words whose ids are kept, and their most bytes.
-_CACHED_WORDS, _CACHED_BYTES = 500_000, 48
+#: Words whose ids are kept, and their most bytes; words kept from task to task.
+_CACHED_WORDS, _CACHED_BYTES, _LASTING_WORDS = 500_000, 48, 100_000
 _TEXTS_AT_ONCE = 512
 
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -48,6 +49,8 @@ class WordEncoder:
     since the last time.  New words are encoded many at a time, with a mark
     between them whose id shows where each one ends."""
 
+    _loaded: tuple[str, WordEncoder] | None = None
+
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -62,6 +65,18 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
+    @classmethod
+    def load(cls, vocabulary: str) -> WordEncoder:
+        """The encoder of this worker process."""
+        if cls._loaded is None or cls._loaded[0] != vocabulary:
+            cls._loaded = vocabulary, cls(vocabulary)
+        return cls._loaded[1]
+
+    def rest(self) -> None:
+        """Keep for the next task only the words learned first, which are mostly
+        frequent ones."""
+        self.known, self.older = dict(islice(self.known.items(), _LASTING_WORDS)), {}
+
     def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4") for e in found]
@@ -154,7 +169,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TO
 
     @returns_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = WordEncoder.load(vocabulary)
         next_bin = TaskContext.get().partitionId() << 33
         ids, tokens, held = [], [], 0
 
@@ -178,6 +193,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TO
                         ids, tokens, held = [], [], 0
         if ids:
             yield packed()
+        encoder.rest()
 
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = F.xxhash64(F.col("id"), F.lit(23))
