@@ -56,8 +56,10 @@ def test_components(spark):
     assert dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect()) == expected
 
 
-@pytest.mark.parametrize("length,percent", [(3, 90), (5, 80)])
-def test_similar_documents_equal_brute_force(spark, texts, length, percent):
+@pytest.mark.parametrize("length,percent,block", [(3, 90, 4000), (5, 80, 4000), (5, 80, 4)])
+def test_similar_documents_equal_brute_force(spark, texts, length, percent, block, monkeypatch):
+    monkeypatch.setattr(set_join, "_BLOCK_SKETCHES", block)
+    monkeypatch.setattr(set_join, "_BLOCK_SETS", min(block, set_join._BLOCK_SETS))
     sets = []
     for text in texts:
         w = (text or "").encode().lower().split()
@@ -73,6 +75,17 @@ def test_similar_documents_equal_brute_force(spark, texts, length, percent):
         {i: (len(sets[i]), part[i]) for i in range(len(texts))}
 
 
+def test_joined_copies_are_not_compared_again(spark):
+    def rows(copies):
+        """Rows of a group of joined copies and 50 other sets."""
+        met = spark.range(copies + 50).selectExpr("0L as centre", "id", "100L as size", f"if(id < {copies}, 0, id) as part")
+        return set_join._open_pairs(met, set_join._text_blocks).count()
+
+    assert rows(40_000) < 2.5 * rows(20_000)
+    joined = spark.range(9000).selectExpr("0L as centre", "id", "100L as size", "0L as part")
+    assert set_join._open_pairs(joined, set_join._text_blocks).isEmpty()
+
+
 def test_repeats_are_cut_like_by_brute_force(spark, texts):
     first, expected = {}, {}
     for i, text in enumerate(texts):

@@ -9,6 +9,10 @@ segments, which fewer unrelated sets share, but more index entries; the cheaper
 way is chosen for each band of set sizes.  Sets that share an entry are then
 compared element by element, so the result is exact.
 
+Near copies that all differ could meet in any number.  So each set is first
+compared with a bounded number of those it met, which joins most copies of a
+group.  After that only sets that are not yet joined are compared.
+
 Documents with equal sets are one set in all of this.
 """
 
@@ -16,12 +20,12 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import as_bytes, groups_of, returns_memory
@@ -33,6 +37,8 @@ from tidemark.session import stage
 _BAND_GROWTH = 1.4
 #: Elements of the sets that are compared together, and number of such sets.
 _BLOCK_ELEMENTS, _BLOCK_SETS = 400_000, 800
+#: Sketches that are compared together.
+_BLOCK_SKETCHES = 4000
 #: Counters of a set's sketch.
 _COUNTERS = 512
 #: Index entries that are matched together.
@@ -241,43 +247,89 @@ def _sketch(elements: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def _in_blocks(met: DataFrame, content: DataFrame) -> DataFrame:
-    """Sets that met the same smallest set, with their ``content``, cut into
-    blocks by number and size.  Each pair of blocks lies together, sorted."""
-    blocks = met.groupBy("centre").agg(F.ceil(F.greatest(
-        F.sum("size") / _BLOCK_ELEMENTS, F.count("*") / _BLOCK_SETS)).cast("int").alias("blocks"))
-    n = int(met.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _text_blocks(n: Column, size: Column) -> Column:
+    """Blocks that take the texts of ``n`` sets of ``size`` elements in all."""
+    return F.ceil(F.greatest(size / _BLOCK_ELEMENTS, n / _BLOCK_SETS)).cast("int")
+
+
+def _sketch_blocks(n: Column, size: Column) -> Column:
+    """Blocks that take the sketches of ``n`` sets, whatever their ``size``."""
+    return F.ceil(n / _BLOCK_SKETCHES).cast("int")
+
+
+def _dealt(seed: int, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(seed)), F.greatest(blocks, F.lit(1))).cast("int")
+
+
+def _some_pairs(met: DataFrame, count: Callable[[Column, Column], Column]) -> DataFrame:
+    """Sets that met the same smallest set, dealt in two ways into as many blocks as ``count`` says.  Each
+    block is compared with itself only, so the work grows with the sets.  Copies
+    that are joined in a block of one way join the blocks of the other."""
+    blocks = met.groupBy("centre").agg(count(F.count("*"), F.sum("size")).alias("blocks"))
+    first, second = _dealt(3, F.col("blocks")), F.col("blocks") + _dealt(5, F.col("blocks"))
     return (met.join(blocks, "centre")
-            .withColumn("block", F.pmod(F.xxhash64("id", F.lit(3)), F.col("blocks")).cast("int"))
-            .join(content, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("block", F.explode(F.when(F.col("blocks") > 1, F.array(first, second)).otherwise(F.array(first))))
+            .select("centre", F.col("block").alias("low"), F.col("block").alias("high"), "block", "id", "size", "part"))
+
+
+def _open_pairs(met: DataFrame, count: Callable[[Column, Column], Column]) -> DataFrame:
+    """Sets that met the same smallest set, dealt into as many blocks as ``count`` says, with a row for
+    each block they are compared with.  Those of the largest ``part`` have
+    blocks of their own, which are not compared with each other."""
+    parts = met.groupBy("centre", "part").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    most = F.max(F.struct("n", "size", "part"))
+    groups = (parts.groupBy("centre").agg(most.alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+              .where("most.n < n").withColumn("whole", count(F.col("n"), F.col("size")) == 1)
+              .select("centre", F.when(~F.col("whole"), F.col("most.part")).alias("main"),
+                      F.when(F.col("whole"), 0).otherwise(count(F.col("most.n"), F.col("most.size"))).alias("joined"),
+                      F.when(F.col("whole"), 1).otherwise(
+                          count(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.size"))).alias("rest")))
+    in_main = F.col("part").eqNullSafe(F.col("main"))
+    return (met.join(groups, "centre")
+            .withColumn("block", F.when(in_main, _dealt(3, F.col("joined")))
+                        .otherwise(F.col("joined") + _dealt(3, F.col("rest"))))
+            .withColumn("other", F.explode(F.sequence(F.when(in_main, F.col("joined")).otherwise(0),
+                                                      F.col("joined") + F.col("rest") - 1)))
             .select("centre", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "block", "id", "size", "content")
+                    "block", "id", "size", "part"))
+
+
+def _together(placed: DataFrame, content: DataFrame) -> DataFrame:
+    """Each pair of blocks side by side, sorted, with the ``content`` of its sets."""
+    n = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (placed.join(content, "id").select("centre", "low", "high", "block", "id", "size", "part", "content")
             .repartition(n, "centre", "low", "high").sortWithinPartitions("centre", "low", "high", "id"))
 
 
-def _possible(met: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The sets that may be similar to another one they met, by the sketches."""
+def _possible(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The sets that may be similar to another one they are placed with and not
+    yet joined to, by the sketches."""
     @returns_memory
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches, ("centre", "low", "high")):
             if len(group) > 1:
+                group = group.sort_by("size")
                 counts = np.frombuffer(b"".join(group.column("content").to_pylist()), dtype=np.uint8)
                 counts, size = counts.reshape(len(group), -1).astype(np.int16), group.column("size").to_numpy()
+                part = group.column("part").to_numpy()
+                # Similar sets differ in size by no more than the similarity allows.
+                ends = np.searchsorted(size * percent, size * 100, side="right")
                 keep = np.zeros(len(group), dtype=bool)
-                for i in range(len(group) - 1):
-                    differ = np.abs(counts[i + 1:] - counts[i]).sum(axis=1)
-                    close = (100 + percent) * differ <= (100 - percent) * (size[i + 1:] + size[i])
-                    keep[i + 1:] |= close
+                for i, end in enumerate(ends):
+                    differ = np.abs(counts[i + 1:end] - counts[i]).sum(axis=1, dtype=np.int32)
+                    close = (100 + percent) * differ <= (100 - percent) * (size[i + 1:end] + size[i])
+                    close &= part[i + 1:end] != part[i]
+                    keep[i + 1:end] |= close
                     keep[i] |= close.any()
-                yield from group.select(["centre", "id", "size"]).filter(pa.array(keep)).to_batches()
+                yield from group.select(["centre", "id", "size", "part"]).filter(pa.array(keep)).to_batches()
 
-    return stage(_in_blocks(met, sketches).mapInArrow(near, "centre long, id long, size long").distinct())
+    return stage(_together(placed, sketches).mapInArrow(near, "centre long, id long, size long, part long").distinct())
 
 
-def _compare(met: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links among sets that met, as ``a`` and ``b``: enough of them to connect
-    all that are linked.  Each pair of blocks is compared as a product of
-    matrices, so unrelated pairs leave no rows."""
+def _compare(placed: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links among sets that are placed together, as ``a`` and ``b``: enough of
+    them to connect all that are linked.  Each pair of blocks is compared as a
+    product of matrices, so unrelated pairs leave no rows."""
     @returns_memory
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches, ("centre", "low", "high")):
@@ -296,7 +348,15 @@ def _compare(met: DataFrame, texts: DataFrame, length: int, percent: int) -> Dat
                 moved = part != ids
                 yield pa.RecordBatch.from_arrays([pa.array(part[moved]), pa.array(ids[moved])], names=["a", "b"])
 
-    return stage(_in_blocks(met, texts.withColumnRenamed("text", "content")).mapInArrow(linked, "a long, b long"))
+    return stage(_together(placed, texts.withColumnRenamed("text", "content")).mapInArrow(linked, "a long, b long"))
+
+
+def _links(met: DataFrame, place: Callable[..., DataFrame], sketches: DataFrame, texts: DataFrame, length: int,
+           percent: int) -> DataFrame:
+    """Links among sets that met, for the pairs that ``place`` puts together."""
+    met = _possible(place(met, _sketch_blocks), sketches, percent)
+    known = stage(texts.join(met.select("id").distinct(), "id"))
+    return _compare(place(met, _text_blocks), known, length, percent)
 
 
 def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_col: str = "doc_id",
@@ -329,16 +389,26 @@ def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90, id_co
                   .where("digest is not null and first < last").select("digest", "first"))
     joined = stage(sets.join(equal, "digest", "left").select("id", "size", F.coalesce("first", "id").alias("first")))
 
-    # Entries that two different sets share, with the smallest of those.
     total = sets.agg(F.sum("size")).first()[0] or 0
     entries = stage(_shared_entries(texts, length, percent, common, 1 + total // _BUCKET_ENTRIES)
                     .join(joined.where("id = first").select("id", "size"), "id"))
-    shared = stage(entries.groupBy("entry").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
-                   .where("centre < last").select("entry", "centre"))
-    met = stage(entries.join(shared, "entry").select("centre", "id", "size").distinct())
-    met = _possible(met, sets.select("id", F.col("sketch").alias("content")), percent)
-    known = stage(texts.join(met.select("id").distinct(), "id"))
-    parts = stage(connected_components(_compare(met, known, length, percent)))
+    sketches = sets.select("id", F.col("sketch").alias("content"))
+
+    # Each set is compared among those that share its smallest partner.
+    shared = (entries.groupBy("entry").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
+              .where("centre < last").select("entry", "centre"))
+    met = stage(entries.join(shared, "entry").groupBy("id", "size").agg(F.min("centre").alias("centre"))
+                .withColumn("part", F.col("id")))
+    parts = stage(connected_components(_links(met, _some_pairs, sketches, texts, length, percent)))
+
+    # Then all are that share an entry with a set they are not yet joined to.
+    entries = stage(entries.join(parts.withColumnRenamed("node", "id"), "id", "left")
+                    .select("entry", "id", "size", F.coalesce("component", "id").alias("part")))
+    shared = (entries.groupBy("entry").agg(F.min("id").alias("centre"), F.min("part").alias("low"), F.max("part").alias("high"))
+              .where("low < high").select("entry", "centre"))
+    met = stage(entries.join(shared, "entry").select("centre", "id", "size", "part").distinct())
+    links = _links(met, _open_pairs, sketches, texts, length, percent)
+    parts = stage(connected_components(links.union(parts.select("component", "node"))))
 
     return (joined.join(parts.withColumnRenamed("node", "first"), "first", "left")
             .groupBy("id").agg(F.min("size").alias("n_shingles"), F.min(F.coalesce("component", "first")).alias("component_id"))
