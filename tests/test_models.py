@@ -138,3 +138,10 @@ def test_instruments_are_nearest_to_their_own_cluster(spark):
     x, centres = got[cols].to_numpy(), got.groupby("cluster")[cols].mean().to_numpy()
     far = ((x[:, None, :] - centres) ** 2).sum(-1)
     assert np.allclose(far[np.arange(len(got)), got.cluster], far.min(axis=1))
+
+
+def test_scaled_features_read_staged_rows_only(spark):
+    """Fitting and applying the scaling must not compute the features again."""
+    root = data_root("sf0.001")
+    files = MO.ModelData(spark, root).scaled().inputFiles()
+    assert files and not [f for f in files if root in f]

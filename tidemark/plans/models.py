@@ -99,10 +99,10 @@ def scaling_step(train_rows: DataFrame) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")
 
 
-def standardise(features: DataFrame, assignment: DataFrame) -> DataFrame:
-    """z-scores of the model features with mean and population deviation
+def standardise(raw_rows: DataFrame, assignment: DataFrame) -> DataFrame:
+    """z-scores of the raw model features with mean and population deviation
     fitted on training rows."""
-    rows = raw_feature_rows(features).join(
+    rows = raw_rows.join(
         assignment.select("instrument_id", "trade_date", "split"),
         ["instrument_id", "trade_date"])
     fitted = fit_standardiser(rows.where(F.col("split") == "train"))
@@ -202,11 +202,16 @@ class ModelData:
             p.adjusted(), p.instruments, p.calendar))
 
     def assignment(self) -> DataFrame:
-        return self._get("assignment", lambda: assign_split(self.labels()))
+        """The split, staged once: scaling, features and labels each read it."""
+        return self._get("assignment", lambda: stage(assign_split(self.labels())))
+
+    def raw_features(self) -> DataFrame:
+        """The raw model features, staged once: fitting the scaling and applying
+        it each read them."""
+        return self._get("raw_features", lambda: stage(raw_feature_rows(self.features_data.features())))
 
     def scaled(self) -> DataFrame:
-        return self._get("scaled", lambda: standardise(
-            self.features_data.features(), self.assignment()))
+        return self._get("scaled", lambda: standardise(self.raw_features(), self.assignment()))
 
     def indexes(self) -> DataFrame:
         return self._get("indexes", lambda: category_indexes(self.prices.instruments))
@@ -367,7 +372,7 @@ def train_boosted_direction(spark: SparkSession, root: str) -> DataFrame:
     d = ModelData(spark, root)
     model, scored = train_and_score(d.rows(), gbt_classifier(), GBT_FEATURES)
     train = d.assignment().where(F.col("split") == "train").select("instrument_id", "trade_date")
-    scaling = scaling_step(raw_feature_rows(d.features_data.features()).join(train, ["instrument_id", "trade_date"]))
+    scaling = scaling_step(d.raw_features().join(train, ["instrument_id", "trade_date"]))
     whole = PipelineModel([scaling, *fit_category_indexes(d.prices.instruments).stages, *model.stages])
     version = model_version(GBT_FEATURES, GBT_PARAMS, d.rows().where(F.col("split") == "train"))
     save_model(whole, job_store(spark, root, "models"), GBT_MODEL_NAME, version, GBT_FEATURES)
