@@ -13,6 +13,7 @@ from tidemark.operators import frames as FR
 from tidemark.operators import learning as LE
 from tidemark.operators import statistics as ST
 from tidemark.operators import timeseries as TS
+from tidemark.operators.dedup import distinct_by
 
 
 @pytest.fixture(scope="module")
@@ -286,3 +287,11 @@ def test_top_k_overall_and_pivot_values(spark, people):
     wide = FR.pivot_table(people.where("g IS NOT NULL"), ["g"], "c", ["x", "y"], "v", "sum")
     cells = {r.g: (r.x, r.y) for r in wide.collect()}
     assert cells == {"a": (10.0, 30.0), "b": (None, None)}
+
+
+def test_distinct_rows_are_dealt_to_tasks_by_their_number(spark):
+    rows = spark.range(1000).selectExpr("if(id < 990, id % 300, null) AS k", "id % 300 AS v").where("k IS NOT NULL OR v = 90").coalesce(1)
+    found = distinct_by(rows, ["k"], rows_per_task=20)
+    per_task = found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert per_task < 30 and found.count() == 301
+    assert found.where("k = v").count() == 300 and found.where("k IS NULL").first()["v"] == 90

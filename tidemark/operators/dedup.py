@@ -28,6 +28,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str],
     return best.select(*keys, "_best._row.*").select(*df.columns)
 
 
-def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key for tables whose rows with equal keys are copies."""
-    return df.dropDuplicates(list(keys))
+def distinct_by(df: DataFrame, keys: Sequence[str], rows_per_task: int = 1_000_000) -> DataFrame:
+    """One row per key for tables whose rows with equal keys are copies.
+
+    Rows are dealt out by key first, into as many tasks as their number asks
+    for, so the keys that a task remembers do not grow with the table or with
+    the size of its files."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, 1 + df.count() // rows_per_task)
+    return df.repartition(tasks, *keys).dropDuplicates(list(keys))
