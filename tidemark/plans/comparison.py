@@ -15,8 +15,9 @@ from tidemark.plans.prices import PriceData, price_transforms
 from tidemark.session import stage
 
 _EVENT = ["instrument_id", "action_type", "ex_date"]
-#: Series that are compared together.
-_BLOCK_SERIES = 256
+#: Series that are compared together.  Each series is sent once to every block,
+#: so larger blocks move less; this many need some 100 MB in a task.
+_BLOCK_SERIES = 1024
 
 
 def abnormal_returns(pairs: DataFrame, actions: DataFrame, reach: int = 10, history: int = 120,
