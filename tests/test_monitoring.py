@@ -40,6 +40,17 @@ def test_drift_equals_numpy(spark):
     assert got["none", 3] == (200, 0, None, None) and len(got) == 6
 
 
+def test_distances_of_many_samples_rank_the_reference_once(spark):
+    rng = np.random.default_rng(8)
+    base, samples = rng.normal(size=400).round(1), {m: rng.normal(m / 5, 1 + m / 9, size=30 + m).round(1) for m in range(12)}
+    reference = spark.createDataFrame([("x", float(v)) for v in base], "feature string, value double")
+    rows = spark.createDataFrame([("x", m, float(v)) for m, s in samples.items() for v in s] + [("y", 0, 1.0), ("x", 12, None)],
+                                 "feature string, month long, value double")
+    got = {tuple(r)[:2]: r["ks"] for r in M.distribution_distance(rows, reference, ["feature"], "month").collect()}
+    ks = lambda s: max(abs((base <= v).mean() - (s <= v).mean()) for v in np.union1d(base, s))
+    assert got == pytest.approx({("x", m): ks(s) for m, s in samples.items()} | {("y", 0): None})
+
+
 def test_peers_do_not_depend_on_blocks(spark, monkeypatch):
     rng = np.random.default_rng(6)
     market = rng.normal(0, 0.01, 80)

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.evaluation import roc_points
+from tidemark.operators.ranking import value_counts_with_offsets
 from tidemark.plans.models import CUTOFF, RAW_FEATURES, ModelData, raw_feature_rows
 from tidemark.plans.prices import PRICE_CTES, clean_daily_bars
 from tidemark.plans.research import PRICE_VERSIONS_SQL, price_versions
@@ -39,6 +39,31 @@ def audit_prices(predictions: DataFrame, versions: DataFrame, bars: DataFrame) -
                     "known_close", "current_close", status.alias("status")))
 
 
+def distribution_distance(samples: DataFrame, reference: DataFrame, by: list[str], sample: str) -> DataFrame:
+    """The greatest distance (``ks``) between the distribution function of each
+    ``sample`` and that of the ``reference`` in the same ``by`` group, over their
+    column ``value``.
+
+    Between two values of a sample only the reference's function rises, so the
+    distance is greatest just below or at one of the sample's own values.  The
+    reference is therefore ranked once, together with all samples, and not once
+    for each of them."""
+    columns = [*by, "value"]
+    known = samples.where("value is not null")
+    every = value_counts_with_offsets(reference.select(*columns).unionByName(known.select(*columns)), by, "value")
+    pooled = value_counts_with_offsets(known, by, "value").select(
+        *columns, F.col("cnt").alias("pooled_cnt"), F.col("below").alias("pooled_below"), F.col("n").alias("pooled_n"))
+    # What the samples together do not account for is the reference's.
+    ranked = every.join(pooled, columns).select(
+        *columns, (F.col("below") - F.col("pooled_below")).alias("base_below"),
+        (F.col("cnt") - F.col("pooled_cnt")).alias("base_cnt"), (F.col("n") - F.col("pooled_n")).alias("base_n"))
+    share = lambda part, whole: F.try_divide(part.cast("double"), F.col(whole))
+    under = F.abs(share(F.col("below"), "n") - share(F.col("base_below"), "base_n"))
+    upto = F.abs(share(F.col("below") + F.col("cnt"), "n") - share(F.col("base_below") + F.col("base_cnt"), "base_n"))
+    return (value_counts_with_offsets(known, [*by, sample], "value").join(ranked, columns)
+            .groupBy(*by, sample).agg(F.max(F.greatest(under, upto)).alias("ks")))
+
+
 def drift(rows: DataFrame, reference: DataFrame, columns: list[str], since: dt.date) -> DataFrame:
     """How far each month's values of ``columns`` are from the ``reference``.
 
@@ -53,14 +78,9 @@ def drift(rows: DataFrame, reference: DataFrame, columns: list[str], since: dt.d
         F.count("value").alias("n"), F.count_if(F.col("value").isNull()).alias("missing"), F.avg("value").alias("mean"))
     trained = base.groupBy("feature").agg(
         F.avg("value").alias("base_mean"), F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).alias("deviation"))
-    # The two distribution functions are the axes of a ROC curve that tells the
-    # month from the reference.  Rounding keeps equal values equal.
+    # Rounding keeps equal values equal.
     value = F.round("value", 9).alias("value")
-    both = (values.select("feature", "month", F.lit(1).alias("recent"), value)
-            .unionByName(base.join(months.select("feature", "month"), "feature")
-                         .select("feature", "month", F.lit(0).alias("recent"), value)))
-    distance = (roc_points(both, ["feature", "month"], "recent", "value").groupBy("feature", "month")
-                .agg(F.max(F.abs(F.col("tpr") - F.col("fpr"))).alias("ks")))
+    distance = distribution_distance(values.select("feature", "month", value), base.select("feature", value), ["feature"], "month")
     return (months.join(trained, "feature", "left").join(distance, ["feature", "month"], "left")
             .select("feature", "month", "n", "missing",
                     F.try_divide(F.col("mean") - F.col("base_mean"), F.col("deviation")).alias("mean_shift"), "ks"))
