@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.operators.evaluation import chi_square_2x2, classification_scores, roc_points
+from tidemark.operators.evaluation import area_under_roc, chi_square_2x2, classification_scores, roc_points
 from tidemark.plans import predictions as PR
 from tests.oracle import assert_same, data_root, duckdb_result
 
@@ -52,6 +52,18 @@ def test_golden_scores_and_auc(spark):
         assert roc[0].auc == pytest.approx(0.82)
 
 
+def test_area_equals_that_of_the_curve_in_one_pass(spark):
+    rows = [(g, (i * 7 + k) % 3 % 2, (i * 37 % 101) / 101) for k, g in enumerate((None, "a", "b")) for i in range(300)]
+    df = spark.createDataFrame([*rows, ("one label", 1, 0.5), ("one label", 1, 0.7), ("a", None, 0.3), ("a", 1, None)],
+                               "g string, actual int, score double")
+    area = area_under_roc(df, ["g"], "actual", "score")
+    got = {r.g: r.auc for r in area.collect()}
+    expect = {r.g: r.auc for r in roc_points(df, ["g"], "actual", "score", ranges=7).collect()}
+    assert got.keys() == expect.keys() and got["one label"] is None
+    assert all(got[g] == pytest.approx(expect[g]) for g in (None, "a", "b"))
+    assert "Join" not in area._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_predicted_positives_gives_null_precision(spark):
     df = spark.createDataFrame([(1, 0), (1, 0), (0, 0)], "actual int, predicted int")
     r = classification_scores(df, []).first()

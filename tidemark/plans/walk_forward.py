@@ -9,15 +9,13 @@ any later month.
 from __future__ import annotations
 
 import datetime as dt
-from multiprocessing.pool import ThreadPool
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.evaluation import confusion_aggregates, score_columns
-from tidemark.operators.learning import fit_pipeline, in_key_order, prob_and_class
+from tidemark.operators.learning import fit_pipeline, fit_side_by_side, in_key_order, prob_and_class
 from tidemark.plans.models import (
     ModelData,
     Z_FEATURES,
@@ -31,8 +29,6 @@ from tidemark.session import job_store, stage
 
 FIRST_MONTH = dt.date(2023, 10, 1)
 MODEL_NAME = "dir_monthly"
-#: Months whose models are fitted at the same time.
-PARALLEL_FITS = 3
 
 _KEYS = ["instrument_id", "trade_date"]
 
@@ -64,8 +60,7 @@ def monthly_models(rows: DataFrame, store: str, first: dt.date = FIRST_MONTH) ->
     A month without earlier outcomes has no model."""
     months = [r[0] for r in rows.select(F.trunc("trade_date", "month").alias("month")).where(F.col("month") >= F.lit(first))
               .distinct().orderBy("month").collect()]
-    with ThreadPool(PARALLEL_FITS) as pool:
-        models = pool.map(inheritable_thread_target(rows.sparkSession)(lambda month: fit_before(rows, month)), months)
+    models = fit_side_by_side(rows.sparkSession, lambda month: fit_before(rows, month), months)
     found = {month: model for month, model in zip(months, models) if model}
     for month, model in found.items():
         save_model(model, store, MODEL_NAME, f"{month:%Y-%m}", Z_FEATURES)
