@@ -145,3 +145,9 @@ def test_scaled_features_read_staged_rows_only(spark):
     root = data_root("sf0.001")
     files = MO.ModelData(spark, root).scaled().inputFiles()
     assert files and not [f for f in files if root in f]
+
+
+def test_labels_and_returns_start_from_stored_closes(spark):
+    data = MO.ModelData(spark, data_root("sf0.001"))
+    for found in (data.labels(), data.returns()):
+        assert not any("daily_prices" in file for file in found.inputFiles())

@@ -199,28 +199,24 @@ def chart_rows(features: DataFrame, symbols: Sequence[str], date_from=None,
 class FeatureData:
     def __init__(self, spark: SparkSession, root: str, deliveries: DataFrame | None = None):
         self.prices = PriceData(spark, root, deliveries)
-        self._bars = self._features = None
+        self._features = None
 
     def bars(self) -> DataFrame:
         """The clean bars, staged once: windows, the recursive indicators and
         the returns each read them."""
-        if self._bars is None:
-            self._bars = stage(self.prices.bars())
-        return self._bars
+        return self.prices.staged("bars")
 
     def features(self, bars: DataFrame | None = None) -> DataFrame:
         """The feature table, for all clean bars or for the given ones, which
         hold whole histories of their instruments."""
+        p = self.prices
         if bars is not None:
-            return self._features_of(stage(bars))
+            bars = stage(bars)
+            return daily_features(bars, simple_returns(adjusted_closes(bars, p.actions())), p.instruments)
         if self._features is None:
-            self._features = self._features_of(self.bars())
+            self._features = daily_features(self.bars(), p.returns(), p.instruments)
         return self._features
 
-    def _features_of(self, bars: DataFrame) -> DataFrame:
-        returns = simple_returns(adjusted_closes(bars, self.prices.actions()))
-        return daily_features(bars, returns, self.prices.instruments)
-
 
 # ---------------------------------------------------------------- jobs
 

@@ -190,6 +190,16 @@ class ModelData:
         self.prices = self.features_data.prices
         self._memo: dict[str, DataFrame] = {}
 
+    def adjusted(self) -> DataFrame:
+        """The adjusted closes of the staged bars, staged once: the labels read
+        them three times, the returns once more."""
+        self.features_data.bars()
+        return self.prices.staged("adjusted")
+
+    def returns(self) -> DataFrame:
+        self.adjusted()
+        return self.prices.returns()
+
     def _get(self, name, build):
         if name not in self._memo:
             self._memo[name] = build()
@@ -198,7 +208,7 @@ class ModelData:
     def labels(self) -> DataFrame:
         p = self.prices
         return self._get("labels", lambda: direction_labels_of(
-            p.adjusted(), p.instruments, p.calendar))
+            self.adjusted(), p.instruments, p.calendar))
 
     def assignment(self) -> DataFrame:
         """The split, staged once: scaling, features and labels each read it."""
@@ -207,6 +217,7 @@ class ModelData:
     def raw_features(self) -> DataFrame:
         """The raw model features, staged once: fitting the scaling and applying
         it each read them."""
+        self.adjusted()
         return self._get("raw_features", lambda: stage(raw_feature_rows(self.features_data.features())))
 
     def scaled(self) -> DataFrame:
@@ -459,6 +470,7 @@ def publish_forecasts(spark: SparkSession, root: str) -> DataFrame:
     current = store.where((F.col("model_name") == GBT_MODEL_NAME) & last_run)
     past = PredictionData(spark, root)
     past.tables.use("model_predictions", store.where(F.col("model_name") == GBT_MODEL_NAME))
+    past.prices.staged("adjusted")
     record = (past.outcomes().where(F.col("match").isNotNull()).groupBy("instrument_id")
               .agg(F.count(F.lit(1)).alias("evaluated"), F.count_if("match").alias("successes")))
     published = (current.join(past.tables.instruments.select("instrument_id", "symbol"), "instrument_id")
@@ -473,7 +485,7 @@ def publish_forecasts(spark: SparkSession, root: str) -> DataFrame:
 def boosted_return_regression(spark: SparkSession, root: str) -> DataFrame:
     """Boosted regression trees forecasting the next bar's return, scored on test rows."""
     d = ModelData(spark, root)
-    rets = d.prices.returns().select("instrument_id", F.col("trade_date").alias("next_date"),
+    rets = d.returns().select("instrument_id", F.col("trade_date").alias("next_date"),
                                      F.col("ret").alias("target"))
     rows = (d.scaled().join(d.assignment().select("instrument_id", "trade_date", "next_date"),
                             ["instrument_id", "trade_date"])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import clip, ratio
 from tidemark.functions.text import clean_code, clean_label
 from tidemark.operators.dedup import latest_per_key
+from tidemark.session import stage
 from tidemark.sources.tables import MarketTables
 
 # Validity rules of a delivery, in the order they are checked.
@@ -389,12 +390,21 @@ class PriceData:
         if deliveries is not None:
             self.tables.use("daily_prices", deliveries)
         self._memo: dict[str, DataFrame] = {}
+        self._staged: set[str] = set()
 
     def _get(self, name, build):
         if name not in self._memo:
             self._memo[name] = build()
         return self._memo[name]
 
+    def staged(self, name: str) -> DataFrame:
+        """The dataset of that name, written once and read back; what is derived
+        from it afterwards starts there."""
+        if name not in self._staged:
+            self._memo[name] = stage(getattr(self, name)())
+            self._staged.add(name)
+        return self._memo[name]
+
     @property
     def instruments(self) -> DataFrame:
         return self.tables.instruments

@@ -36,8 +36,9 @@ _KEYS = ["instrument_id", "trade_date"]
 def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every labelled instrument-day with its features, staged once."""
     d = ModelData(spark, root)
+    labels = d.labels()
     return stage(raw_feature_rows(d.features_data.features())
-                 .join(d.labels().where(F.col("label").isNotNull()), _KEYS))
+                 .join(labels.where(F.col("label").isNotNull()), _KEYS))
 
 
 def fit_before(rows: DataFrame, day: dt.date, **params) -> PipelineModel | None:
