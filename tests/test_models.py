@@ -7,6 +7,8 @@ import pytest
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
 
+from tidemark.operators import learning
+from tidemark.operators.learning import prob_and_class
 from tidemark.plans import models as MO
 from tests.oracle import assert_same, data_root, duckdb_result
 
@@ -52,6 +54,19 @@ def test_boosted_model_learns_planted_rule(model_rows):
     assert all(a[(r.instrument_id, r.trade_date)] == r.prob_up for r in again.collect())
 
 
+def test_boosted_trees_learn_the_same_from_merged_rows(spark):
+    # Made-up rows with few values, which all trees tell apart, and a noisy label.
+    x, y = (F.pmod(F.xxhash64(F.lit(n), "id"), F.lit(n)) for n in (9, 30))
+    noise = F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(10))
+    rows = spark.range(8000).select("id", x.cast("double").alias("x"), (y / 7.0).alias("y"),
+                                    (x * 3 + y + noise > 30).cast("int").alias("label")).cache()
+    trees = MO.gbt_classifier(maxIter=5)
+    single, merged = (learning.fit_boosted_trees(trees, rows, ["x", "y"], ["id"], merge_from=n) for n in (10 ** 9, 1))
+    a, b = ({r["id"]: r["prob_up"] for r in prob_and_class(m.transform(rows)).collect()} for m in (single, merged))
+    assert len(set(a.values())) > 10 and all(a[i] == pytest.approx(b[i], abs=1e-9) for i in a)
+    assert learning.fit_bins(rows, ["id"], ["id"], 32).transform(rows).groupBy("id_bin").count().where("count = 250").count() == 32
+
+
 def test_logistic_model_learns_planted_rule(model_rows):
     planted = model_rows.withColumn(
         "label", ((F.col("z_ret_1d") + F.col("z_rsi_14")) > 0).cast("int"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.evaluation import confusion_aggregates, score_columns
-from tidemark.operators.learning import fit_pipeline, fit_side_by_side, in_key_order, prob_and_class
+from tidemark.operators.learning import fit_boosted_trees, fit_side_by_side, prob_and_class
 from tidemark.plans.models import (
     ModelData,
     Z_FEATURES,
@@ -48,7 +48,7 @@ def fit_before(rows: DataFrame, day: dt.date, **params) -> PipelineModel | None:
     if known.isEmpty():
         return None
     scaling = scaling_step(known)
-    trees = fit_pipeline(gbt_classifier(**{"maxIter": 20, **params}), in_key_order(scaling.transform(known), _KEYS), Z_FEATURES)
+    trees = fit_boosted_trees(gbt_classifier(**{"maxIter": 20, **params}), scaling.transform(known), Z_FEATURES, _KEYS)
     return PipelineModel([scaling, *trees.stages])
 
 
