@@ -2,6 +2,7 @@
 daily runs."""
 
 import datetime as dt
+from functools import partial
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -51,6 +52,18 @@ def test_only_better_models_go_live(spark, planted, tmp_path):
     assert got[1]["candidate_auc"] < 0.1
 
 
+def test_a_stored_model_of_merged_rows_forecasts_alike(spark, planted, tmp_path, monkeypatch):
+    monkeypatch.setattr(walk_forward, "fit_boosted_trees", partial(walk_forward.fit_boosted_trees, merge_from=1))
+    model = walk_forward.fit_before(planted, FIRST)
+    models.save_model(model, str(tmp_path), "m", "1", models.Z_FEATURES)
+    own = walk_forward.in_month(planted, FIRST)
+    assert own.count() == planted.where("trunc(trade_date, 'month') = '2024-01-01'").count()
+    a, b = (walk_forward.forecasts_of(own, m, "1") for m in (model, models.load_model(str(tmp_path), "m")[0]))
+    assert a.count() == own.count() and a.exceptAll(b).isEmpty()
+    assert models.area_under_roc(a.join(own.where("rsi_14 is not null").select("instrument_id", "trade_date"), [
+        "instrument_id", "trade_date"]), ["model_version"]).first()["auc"] >= 0.95
+
+
 def test_daily_runs_append_and_the_last_is_published(spark):
     root = data_root("sf0.001")
     before = models.stored_predictions(spark, root).count()

@@ -53,7 +53,8 @@ def fit_before(rows: DataFrame, day: dt.date, **params) -> PipelineModel | None:
 
 
 def in_month(rows: DataFrame, month: dt.date) -> DataFrame:
-    return rows.where(F.trunc("trade_date", "month") == F.lit(month))
+    """The rows of the month that begins on ``month``; the bounds go into the scan."""
+    return rows.where((F.col("trade_date") >= F.lit(month)) & (F.col("trade_date") <= F.last_day(F.lit(month))))
 
 
 def monthly_models(rows: DataFrame, store: str, first: dt.date = FIRST_MONTH) -> dict[dt.date, PipelineModel]:
@@ -101,6 +102,7 @@ def promote_models(rows: DataFrame, store: str, first: dt.date = FIRST_MONTH) ->
     version was live from when on."""
     spark, live, out = rows.sparkSession, None, []
     models = monthly_models(rows, store, first)
+    sizes = dict(rows.groupBy(F.trunc("trade_date", "month")).count().collect())
     for month, model in models.items():
         version, own = f"{month:%Y-%m}", in_month(rows, month)
         scored = forecasts_of(own, model, "candidate")
@@ -110,7 +112,7 @@ def promote_models(rows: DataFrame, store: str, first: dt.date = FIRST_MONTH) ->
         auc = {r["model_version"]: r["auc"] for r in area_under_roc(stage(scored), ["model_version"]).collect()}
         candidate, champion = auc.get("candidate"), auc.get("champion")
         promoted = live is None or (candidate is not None and candidate > champion)
-        out.append((version, own.count(), live, candidate, champion, promoted))
+        out.append((version, sizes[month], live, candidate, champion, promoted))
         live = version if promoted else live
     found = spark.createDataFrame(out, "month string, n long, champion string, candidate_auc double, "
                                        "champion_auc double, promoted boolean")
